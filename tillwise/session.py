@@ -59,6 +59,15 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has no directory yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tillwise/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; runs never share or reuse one."""
     return f"{shared_root(spark)}/tillwise/{job}/run-{uuid.uuid4().hex[:12]}"
