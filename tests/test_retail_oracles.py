@@ -46,3 +46,15 @@ CASES = [
 def test_matches_duckdb(spark, job, sql, scale):
     folder = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, folder), duck_views(folder), sql, rel=1e-9)
+
+MORE_CASES = [
+    (retail.invoice_lines_ingest, retail.INVOICE_LINES_INGEST_SQL),
+    (retail.invoice_lines_incremental_merge, retail.INVOICE_LINES_INCREMENTAL_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_curation_matches_duckdb(spark, job, sql, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_same_rows(job(spark, folder), duck_views(folder), sql, rel=1e-9)

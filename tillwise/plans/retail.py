@@ -466,3 +466,42 @@ SELECT h.invoice, h.invoice_ts, h.customer_id,
           AND (h.customer_id IS NULL OR p.customer_id = h.customer_id)) AS country,
        h.lines, starts_with(h.invoice, 'C') AS is_cancel
 FROM h"""
+
+
+# ---------------------------------------------------------------- ingest and curation
+
+
+def invoice_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, validated invoice lines (partitioned by month); unusable rows go to a quarantine."""
+    from tillwise.sources.ingest import ingest_invoice_lines
+
+    return ingest_invoice_lines(spark, folder, run_folder(spark, "invoice_lines_ingest"))
+
+
+INVOICE_LINES_INGEST_SQL = """
+SELECT invoice, stock_code, description, quantity, try_strptime(invoice_date, '%d/%m/%Y %H:%M') AS invoice_ts,
+       price, customer_id, country, loaded_at, starts_with(invoice, 'C') AS is_cancel,
+       CAST(abs(CAST(round(price * 100) AS BIGINT)) * abs(quantity) AS DOUBLE) / 100 AS line_value,
+       strftime(try_strptime(invoice_date, '%d/%m/%Y %H:%M'), '%m/%Y') AS month
+FROM invoice_lines
+WHERE try_strptime(invoice_date, '%d/%m/%Y %H:%M') IS NOT NULL AND regexp_full_match(invoice, '[CA]?[0-9]+')"""
+
+
+def invoice_lines_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a curated table by load day; re-running resumes and changes nothing.
+
+    The curated table lives in a folder fixed for this source, so a second run
+    finds every batch committed and only reads the table back.
+    """
+    from tillwise.session import stable_folder
+    from tillwise.sources.incremental import merge_batches
+    from tillwise.sources.tables import table_path
+
+    target = stable_folder(spark, "invoice_lines_incremental_merge", table_path(folder, "invoice_lines"))
+    return merge_batches(spark, invoice_lines(spark, folder), target)
+
+
+INVOICE_LINES_INCREMENTAL_MERGE_SQL = """
+SELECT DISTINCT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, loaded_at,
+       CAST(timezone('UTC', loaded_at) AS DATE) AS first_batch
+FROM invoice_lines"""

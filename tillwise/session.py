@@ -123,3 +123,15 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs.rename(tmp, target)
 
 
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file (commit markers), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
