@@ -11,3 +11,19 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let Spark's Python workers run this package's functions without it being installed there.
+
+    Functions handed to ``mapInPandas`` and pandas UDFs are pickled by value
+    (with the helpers they use) instead of by module reference.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -5,7 +5,7 @@ network is trained here: every update is one Spark job.  The current weights
 travel to the tasks inside the job's closure (a few thousand numbers); each
 task runs the forward and backward pass on its rows with numpy over Arrow
 batches and emits its loss and gradient sums; Spark adds them with a
-tree-shaped vector aggregate, and the driver applies the penalties, the Adam
+vector sum (``models.partials``), and the driver applies the penalties, the Adam
 step (Kingma and Ba, 2015) and the max-norm cap (Srivastava et al., 2014).
 Several variants share each pass over the data.
 
@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.models.partials import sum_partials
+
 
 @dataclass(frozen=True)
 class NetworkSpec:
@@ -221,6 +223,7 @@ def train_networks(
     """Train each spec by ``steps`` full-batch Adam updates; all specs share every pass over the rows."""
     data = rows.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).cache()
     d = len(data.first()["x"])
+    n_partitions = data.rdd.getNumPartitions()
     mean, scale = standardisation(data, "x")
     names = list(specs)
     spec_list = [specs[n] for n in names]
@@ -230,7 +233,7 @@ def train_networks(
     histories: list[list[float]] = [[] for _ in names]
     for step in range(1, steps + 1):
         partial = data.mapInPandas(_gradient_task(spec_list, weight_sets, mean, scale), schema="g array<double>")
-        total = partial.select(Summarizer.sum(array_to_vector(F.col("g"))).alias("s")).first()["s"].toArray()
+        total = sum_partials(partial, "g", n_partitions)
         n = total[0]
         pos = 1
         for i, spec in enumerate(spec_list):

@@ -1,10 +1,10 @@
 """Continuous ingest: exact repeats dropped, unparsable dates quarantined, typed rows appended.
 
 Deduplication is exact however late a repeat arrives.  Equal rows share
-``loaded_at`` and therefore their load day, so the typed table is partitioned by
-load day and each micro-batch compares its rows only with the partitions of
-the days it touches (partition pruning), instead of keeping every row ever
-seen in streaming state.  The anti-join also makes a replayed micro-batch a
+``loaded_at`` and therefore their load month, so the typed table is partitioned
+by load month and each micro-batch compares its rows only with the partitions
+of the months it touches (partition pruning), instead of keeping every row
+ever seen in streaming state.  The anti-join also makes a replayed micro-batch a
 no-op, so the append is idempotent.
 """
 
@@ -33,24 +33,24 @@ TYPED_STREAM_COLUMNS = [
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, target: str, keys: list[str]) -> None:
-    """Append the rows of ``rows`` not yet in ``target`` (same load days only), partitioned by load day."""
+    """Append the rows of ``rows`` not yet in ``target`` (same load months only), partitioned by load month."""
     fresh = rows.dropDuplicates(keys)
-    days = [r["load_day"] for r in fresh.select("load_day").distinct().collect()]
-    if not days:
+    months = [r["load_month"] for r in fresh.select("load_month").distinct().collect()]
+    if not months:
         return
     if path_exists(spark, target):
-        existing = spark.read.parquet(target).where(F.col("load_day").isin(days)).select(*keys)
+        existing = spark.read.parquet(target).where(F.col("load_month").isin(months)).select(*keys)
         fresh = fresh.join(existing, null_safe_key_match(fresh, existing, keys), "left_anti")
-    fresh.write.mode("append").partitionBy("load_day").parquet(target)
+    fresh.write.mode("append").partitionBy("load_month").parquet(target)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     lines = batch.withColumn("invoice_ts", invoice_ts(F.col("invoice_date"))).withColumn(
-        "load_day", utc_day(F.col("loaded_at"))
+        "load_month", F.date_format(utc_day(F.col("loaded_at")), "yyyy-MM")
     ).cache()
     keys = list(LINE_COLUMNS)
-    _append_new(spark, lines.where(F.col("invoice_ts").isNotNull()).select(*keys, "invoice_ts", "load_day"), f"{target}/lines", keys)
-    bad = lines.where(F.col("invoice_ts").isNull()).select(*keys, F.lit("invoice_date_unparsable").alias("reason"), "load_day")
+    _append_new(spark, lines.where(F.col("invoice_ts").isNotNull()).select(*keys, "invoice_ts", "load_month"), f"{target}/lines", keys)
+    bad = lines.where(F.col("invoice_ts").isNull()).select(*keys, F.lit("invoice_date_unparsable").alias("reason"), "load_month")
     _append_new(spark, bad, f"{target}/quarantine", keys)
     lines.unpersist()
 
@@ -71,7 +71,7 @@ def run_stream_ingest(spark: SparkSession, landing: str, target: str, checkpoint
 def typed_table(spark: SparkSession, target: str) -> DataFrame:
     schema = (
         "invoice string, stock_code string, description string, quantity bigint, invoice_date string, price double, "
-        "customer_id bigint, country string, loaded_at timestamp, invoice_ts timestamp_ntz, load_day date"
+        "customer_id bigint, country string, loaded_at timestamp, invoice_ts timestamp_ntz, load_month string"
     )
     if not path_exists(spark, f"{target}/lines"):
         return spark.createDataFrame([], schema).select(*TYPED_STREAM_COLUMNS)

@@ -9,9 +9,9 @@ idempotent); the current table is the latest row per key.
 
 Daily sales need exact distinct counts, which streaming aggregates do not
 offer.  Each micro-batch instead adds its additive counters to a per-batch
-folder and merges the day's (invoice) and (customer) pairs into day-partitioned
-pair tables by anti-join, touching only the days in the batch; distinct counts
-are then pair counts per day.
+folder and merges its (day, invoice) and (day, customer) pairs into
+month-partitioned pair tables by anti-join, touching only the months in the
+batch; distinct counts are then pair counts per day.
 """
 
 from __future__ import annotations
@@ -64,14 +64,19 @@ def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: s
     )
     counters.write.mode("overwrite").parquet(f"{target}/counters/batch={batch_id:012d}")
     for name, column in (("invoices", "invoice"), ("customers", "customer_id")):
-        pairs = lines.where(F.col(column).isNotNull()).select("day", F.col(column).cast("string").alias("member")).distinct()
-        days = [r["day"] for r in pairs.select("day").distinct().collect()]
+        pairs = (
+            lines.where(F.col(column).isNotNull())
+            .select("day", F.col(column).cast("string").alias("member"))
+            .distinct()
+            .withColumn("month", F.date_format("day", "yyyy-MM"))
+        )
+        months = [r["month"] for r in pairs.select("month").distinct().collect()]
         path = f"{target}/{name}"
-        if days and path_exists(spark, path):
-            known = spark.read.parquet(path).where(F.col("day").isin(days))
-            pairs = pairs.join(known, ["day", "member"], "left_anti")
-        if days:
-            pairs.write.mode("append").partitionBy("day").parquet(path)
+        if months and path_exists(spark, path):
+            known = spark.read.schema("day date, member string, month string").parquet(path).where(F.col("month").isin(months))
+            pairs = pairs.join(known, ["day", "member", "month"], "left_anti")
+        if months:
+            pairs.write.mode("append").partitionBy("month").parquet(path)
     lines.unpersist()
 
 
@@ -102,7 +107,7 @@ def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
     for name in ("invoices", "customers"):
         path = f"{target}/{name}"
         if path_exists(spark, path):
-            counts = spark.read.schema("member string, day date").parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias(name))
+            counts = spark.read.schema("day date, member string, month string").parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias(name))
             result = result.join(counts, "day", "left")
         else:
             result = result.withColumn(name, F.lit(0).cast("long"))
