@@ -1,13 +1,15 @@
 """A small feed-forward classifier trained by full-batch Adam on Spark.
 
 Spark ML's perceptron has no activation, penalty or Adam options, so the
-network is trained here: every update is one Spark job.  The current weights
-travel to the tasks inside the job's closure (a few thousand numbers); each
-task runs the forward and backward pass on its rows with numpy over Arrow
-batches and emits its loss and gradient sums; Spark adds them with a
-vector sum (``models.partials``), and the driver applies the penalties, the Adam
-step (Kingma and Ba, 2015) and the max-norm cap (Srivastava et al., 2014).
-Several variants share each pass over the data.
+network is trained here: every update is one Spark job.  The training rows are
+standardised once and cached per partition as numpy blocks (an RDD of
+matrices: per-partition iterative work is what RDDs are for, and it spares
+every step a row-to-Arrow conversion).  The current weights travel to the
+tasks inside the job's closure (a few thousand numbers); each task runs the
+forward and backward pass on its block and returns its loss and gradient sums;
+the sums are reduced (tree-shaped beyond ``TREE_REDUCE_ABOVE`` partitions), and
+the driver applies the penalties, the Adam step (Kingma and Ba, 2015) and the
+max-norm cap (Srivastava et al., 2014).  Several variants share each pass.
 
 Network: inputs standardised with training statistics, hidden layers of ReLU
 units, one sigmoid output, binary cross-entropy.  Kernel penalties act on the
@@ -18,7 +20,7 @@ incoming weight vector to Euclidean norm at most ``max_norm`` after every update
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.models.partials import sum_partials
-
 
 @dataclass(frozen=True)
 class NetworkSpec:
@@ -177,25 +177,39 @@ def _unflatten(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-def _gradient_task(specs: list[NetworkSpec], weight_sets: list[list[np.ndarray]], mean: np.ndarray, scale: np.ndarray):
-    sizes = [sum(w.size for w in ws) for ws in weight_sets]
+TREE_REDUCE_ABOVE = 256
+
+
+def _blocks(data: DataFrame, mean: np.ndarray, scale: np.ndarray):
+    """Standardised (x, y) numpy blocks, one per partition, cached."""
+
+    def to_block(rows):
+        xs, ys = [], []
+        for r in rows:
+            xs.append(r[0])
+            ys.append(r[1])
+        if xs:
+            yield ((np.asarray(xs, dtype=np.float64) - mean) / scale, np.asarray(ys, dtype=np.float64))
+
+    return data.rdd.mapPartitions(to_block).cache()
+
+
+def _gradient_sums(blocks, specs: list[NetworkSpec], weight_sets: list[list[np.ndarray]], n_partitions: int) -> np.ndarray:
+    """[rows, then per spec: loss, activity penalty, flattened gradients], summed over all blocks."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(1 + sum(2 + s for s in sizes))
-        for batch in batches:
-            if batch.empty:
-                continue
-            x = (np.stack(batch["x"].to_numpy()).astype(np.float64) - mean) / scale
-            y = batch["y"].to_numpy(dtype=np.float64)
-            parts = [np.array([len(y)], dtype=np.float64)]
-            for spec, ws in zip(specs, weight_sets):
-                loss, activity, grads = batch_gradients(spec, ws, x, y)
-                parts.append(np.array([loss, activity]))
-                parts.append(_flatten(grads))
-            totals += np.concatenate(parts)
-        yield pd.DataFrame({"g": [totals.tolist()]})
+    def partial(block):
+        x, y = block
+        parts = [np.array([len(y)], dtype=np.float64)]
+        for spec, ws in zip(specs, weight_sets):
+            loss, activity, grads = batch_gradients(spec, ws, x, y)
+            parts.append(np.array([loss, activity]))
+            parts.append(_flatten(grads))
+        return np.concatenate(parts)
 
-    return run
+    mapped = blocks.map(partial)
+    if n_partitions > TREE_REDUCE_ABOVE:
+        return mapped.treeReduce(np.add, depth=2)
+    return mapped.reduce(np.add)
 
 
 def standardisation(rows: DataFrame, features: str) -> tuple[np.ndarray, np.ndarray]:
@@ -221,10 +235,11 @@ def train_networks(
     epsilon: float = 1e-7,
 ) -> dict[str, NetworkModel]:
     """Train each spec by ``steps`` full-batch Adam updates; all specs share every pass over the rows."""
-    data = rows.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")).cache()
+    data = rows.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
     d = len(data.first()["x"])
-    n_partitions = data.rdd.getNumPartitions()
     mean, scale = standardisation(data, "x")
+    blocks = _blocks(data, mean, scale)
+    n_partitions = blocks.getNumPartitions()
     names = list(specs)
     spec_list = [specs[n] for n in names]
     weight_sets = [init_weights(d, spec, seed) for spec in spec_list]
@@ -232,8 +247,7 @@ def train_networks(
     adam_v = [[np.zeros_like(w) for w in ws] for ws in weight_sets]
     histories: list[list[float]] = [[] for _ in names]
     for step in range(1, steps + 1):
-        partial = data.mapInPandas(_gradient_task(spec_list, weight_sets, mean, scale), schema="g array<double>")
-        total = sum_partials(partial, "g", n_partitions)
+        total = _gradient_sums(blocks, spec_list, weight_sets, n_partitions)
         n = total[0]
         pos = 1
         for i, spec in enumerate(spec_list):
@@ -251,7 +265,7 @@ def train_networks(
                 adam_v[i][j] = beta_2 * adam_v[i][j] + (1 - beta_2) * g * g
                 ws[j] = ws[j] - lr_t * adam_m[i][j] / (np.sqrt(adam_v[i][j]) + epsilon)
             cap_norms(spec, ws)
-    data.unpersist()
+    blocks.unpersist()
     return {
         name: NetworkModel(spec_list[i], weight_sets[i], mean, scale, histories[i]) for i, name in enumerate(names)
     }
