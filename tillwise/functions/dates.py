@@ -17,9 +17,17 @@ INVOICE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 
 def _parts(text: Column) -> list[Column]:
-    pieces = F.split(text, "[/ :]")
-    day, month, year, hour, minute = (F.try_element_at(pieces, F.lit(i)).cast("int") for i in range(1, 6))
-    return [year, month, day, hour, minute]
+    """Year, month, day, hour and minute of text already known to match the pattern.
+
+    Plain substring cuts around the separators: far cheaper per row than a
+    regular-expression split, which would also be evaluated once per part.
+    """
+    day = F.substring_index(text, "/", 1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    hour = F.substring_index(F.substring_index(text, " ", -1), ":", 1)
+    minute = F.substring_index(text, ":", -1)
+    return [part.try_cast("int") for part in (year, month, day, hour, minute)]
 
 
 def invoice_ts(text: Column) -> Column:
