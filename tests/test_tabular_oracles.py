@@ -15,6 +15,9 @@ CASES = [
     (survival_data.passenger_category_codes, survival_data.PASSENGER_CATEGORY_CODES_SQL),
     (survival_data.passenger_mapped_categories, survival_data.PASSENGER_MAPPED_CATEGORIES_SQL),
     (survival_data.passenger_batches, survival_data.PASSENGER_BATCHES_SQL),
+    (survival_data.passenger_one_hot, survival_data.PASSENGER_ONE_HOT_SQL),
+    (survival_data.passenger_feature_vectors, survival_data.PASSENGER_FEATURE_VECTORS_SQL),
+    (survival_data.passenger_distributions, survival_data.PASSENGER_DISTRIBUTIONS_SQL),
     (wide_data.wide_kfold, wide_data.WIDE_KFOLD_SQL),
     (wide_data.fold_class_counts, wide_data.FOLD_CLASS_COUNTS_SQL),
     (wide_data.wide_feature_profile, wide_data.WIDE_FEATURE_PROFILE_SQL),

@@ -227,3 +227,78 @@ o AS (SELECT epoch, passenger_id, survived,
                                 parch, fare, class, deck, embark_town, alone) - 1 AS position
       FROM r)
 SELECT epoch, CAST(position // 5 AS BIGINT) AS batch, CAST(position AS BIGINT) AS position, passenger_id, survived FROM o"""
+
+
+# DuckDB: vocabularies of the training file and the indicator blocks they define.
+def _one_hot_sql() -> str:
+    text = {c: (f"CAST({c} AS VARCHAR)" if c in ("n_siblings_spouses", "parch") else c) for c in ONE_HOT_COLUMNS}
+    vocab = ",\n  ".join(
+        f"(SELECT list_sort(list(DISTINCT {text[c]})) FROM passengers_train WHERE {c} IS NOT NULL) AS v_{c}"
+        for c in ONE_HOT_COLUMNS
+    )
+    blocks = [f"list_transform(v_{c}, lambda t: CASE WHEN {text[c]} = t THEN 1.0 ELSE 0.0 END)" for c in ONE_HOT_COLUMNS]
+    concat = blocks[0]
+    for block in blocks[1:]:
+        concat = f"list_concat({concat}, {block})"
+    return f"""
+WITH v AS (SELECT
+  {vocab}),
+r AS (SELECT 'train' AS split, * FROM passengers_train UNION ALL SELECT 'eval', * FROM passengers_eval),
+hot AS (SELECT r.*, {concat} AS indicators FROM r, v)"""
+
+
+PASSENGER_ONE_HOT_SQL = _one_hot_sql() + """
+SELECT split, passenger_id, survived, indicators, CAST(len(indicators) AS INTEGER) AS width FROM hot"""
+
+PASSENGER_FEATURE_VECTORS_SQL = _one_hot_sql() + """
+SELECT split, passenger_id, CAST(survived AS DOUBLE) AS label,
+       list_concat([coalesce(age, (SELECT avg(age) FROM passengers_train)), fare], indicators) AS features
+FROM hot"""
+
+PASSENGER_DISTRIBUTIONS_SQL = """
+WITH coded AS (
+  SELECT CAST(survived AS VARCHAR) AS label,
+         CASE sex WHEN 'male' THEN 0.0 WHEN 'female' THEN 1.0 END AS sex,
+         CASE class WHEN 'First' THEN 0.0 WHEN 'Second' THEN 1.0 WHEN 'Third' THEN 2.0 END AS class,
+         CAST(survived AS DOUBLE) AS survived, age, CAST(n_siblings_spouses AS DOUBLE) AS n_siblings_spouses,
+         CAST(parch AS DOUBLE) AS parch, fare
+  FROM passengers_train),
+long AS (
+  SELECT label, 'sex' AS feature, sex AS x FROM coded UNION ALL
+  SELECT label, 'class', class FROM coded UNION ALL
+  SELECT label, 'survived', survived FROM coded UNION ALL
+  SELECT label, 'age', age FROM coded UNION ALL
+  SELECT label, 'n_siblings_spouses', n_siblings_spouses FROM coded UNION ALL
+  SELECT label, 'parch', parch FROM coded UNION ALL
+  SELECT label, 'fare', fare FROM coded),
+vals AS (SELECT * FROM long WHERE x IS NOT NULL),
+bounds AS (
+  SELECT feature,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM vals GROUP BY feature),
+grouped AS (
+  SELECT feature, 'all' AS survived_group, x FROM vals UNION ALL
+  SELECT feature, label, x FROM vals WHERE feature IN ('sex', 'class') AND label IN ('0', '1')),
+guess AS (
+  SELECT g.feature, g.survived_group, g.x, b.lo, b.hi,
+         least(greatest(CAST(floor((g.x - b.lo) / (b.hi - b.lo) * 10.0) AS INTEGER), 0), 9) AS b
+  FROM grouped g JOIN bounds b USING (feature)),
+binned AS (
+  SELECT feature, survived_group,
+         CASE WHEN x < b * ((hi - lo) / 10.0) + lo THEN b - 1
+              WHEN b < 9 AND x >= CASE WHEN b + 1 = 10 THEN hi ELSE (b + 1) * ((hi - lo) / 10.0) + lo END THEN b + 1
+              ELSE b END AS bin
+  FROM guess),
+counts AS (SELECT feature, survived_group, bin, count(*) AS cnt FROM binned GROUP BY ALL),
+grid AS (
+  SELECT DISTINCT g.feature, g.survived_group, b.lo, b.hi, CAST(r.bin AS INTEGER) AS bin
+  FROM grouped g JOIN bounds b USING (feature), range(10) r(bin)),
+joined AS (
+  SELECT grid.*, coalesce(cnt, 0) AS cnt FROM grid LEFT JOIN counts USING (feature, survived_group, bin))
+SELECT feature, survived_group, bin,
+       bin * ((hi - lo) / 10.0) + lo AS lo,
+       CASE WHEN bin + 1 = 10 THEN hi ELSE (bin + 1) * ((hi - lo) / 10.0) + lo END AS hi,
+       CAST(cnt AS BIGINT) AS count,
+       cnt / (sum(cnt) OVER (PARTITION BY feature, survived_group) * ((hi - lo) / 10.0)) AS density
+FROM joined"""
