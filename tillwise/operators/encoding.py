@@ -54,6 +54,7 @@ class FittedVocabulary:
             literal = {c: [] for c in columns}
             for r in table.orderBy("column", "position").collect():
                 literal[r["column"]].append(r["value"])
+            table.unpersist()
         return cls(table, tuple(columns), sizes, literal)
 
     def _code_expr(self, column: str) -> Column:
