@@ -45,3 +45,46 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, columns: Sequence[str
         columns[1:],
         left[columns[0]].eqNullSafe(right[columns[0]]),
     )
+
+
+def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The table without ``columns`` (names may hold spaces or be digits)."""
+    return df.drop(*columns)
+
+
+def split_label(df: DataFrame, label: str, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(features, labels): the label moved out of the feature table, both keyed by ``keys``."""
+    features = df.drop(label)
+    labels = df.select(*keys, label)
+    return features, labels
+
+
+def split_by_label(df: DataFrame, label: str, positive=1, negative=0) -> DataFrame:
+    """Rows whose label is the positive or the negative class; other labels are left out."""
+    return df.where(F.col(label).isin(positive, negative))
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows under ``order``; a negative ``n`` keeps all but the last ``-n`` rows."""
+    if n >= 0:
+        return df.orderBy(*order).limit(n)
+    return df.orderBy(*order).limit(max(df.count() + n, 0))
+
+
+def distinct_values(df: DataFrame, column: str, order: str | None = None) -> DataFrame:
+    """Distinct non-null values; with ``order``, each value's first position, in first-seen order."""
+    values = df.where(F.col(column).isNotNull())
+    if order is None:
+        return values.select(column).distinct()
+    first = values.groupBy(column).agg(F.min(order).alias("first_seen"))
+    return first.orderBy("first_seen", column)
+
+
+def combine_first(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """``name`` holds the first non-null of ``columns`` (left to right)."""
+    return df.withColumn(name, F.coalesce(*[F.col(c) for c in columns]))
+
+
+def attach_scores(rows: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+    """Left join of a score table on the row id; unscored rows get NULL scores."""
+    return rows.join(scores, key, "left")

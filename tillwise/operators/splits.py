@@ -75,3 +75,15 @@ def shuffled_batches(
     keyed = repeated.withColumn("_shuffle", shuffle_key)
     positioned = consecutive_positions(keyed, "epoch", [F.col("_shuffle"), *[F.col(c) for c in tie_break]])
     return positioned.withColumn("batch", F.floor(F.col("position") / F.lit(batch_size)).cast("long")).drop("_shuffle")
+
+
+def stratified_kfold(df: DataFrame, key: str, label: str, n_folds: int, seed: int, repeat: int = 0) -> DataFrame:
+    """Add ``fold``: within each class, rows in seeded-hash order are dealt to folds in turn.
+
+    Every fold gets each class's rows to within one.  The per-class positions
+    come from ``consecutive_positions`` (a distributed sort), so a class
+    holding most rows is never gathered into one task.
+    """
+    keyed = df.withColumn("_draw", seeded_draw(f"{seed}:{repeat}:", F.col(key)))
+    positioned = consecutive_positions(keyed, label, [F.col("_draw"), F.col(key)], name="_pos")
+    return positioned.withColumn("fold", (F.col("_pos") % F.lit(n_folds)).cast("int")).drop("_draw", "_pos")
