@@ -181,7 +181,14 @@ TREE_REDUCE_ABOVE = 256
 
 
 def _blocks(data: DataFrame, mean: np.ndarray, scale: np.ndarray):
-    """Standardised (x, y) numpy blocks, one per partition, cached."""
+    """Standardised (x, y) numpy blocks, one per partition, cached.
+
+    Training data held in fewer partitions than the cluster has cores is
+    spread over all of them once, so every step uses every core.
+    """
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
 
     def to_block(rows):
         xs, ys = [], []

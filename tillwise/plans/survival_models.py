@@ -9,6 +9,8 @@ scored, every row of it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -102,13 +104,21 @@ def boosted_trees_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy and log loss on the evaluation file of the network, linear model, boosted trees and baseline."""
+    """Accuracy and log loss on the evaluation file of the network, linear model, boosted trees and baseline.
+
+    The three models are fitted concurrently on the cached training rows; each
+    fit is its own series of Spark jobs, so short jobs of one overlap another's.
+    """
     train, evaluation = _split(spark, folder)
     train = train.cache()
     out = run_folder(spark, "survival_classifier_comparison")
-    network = train_networks(train, {"plain": VARIANTS["plain"]}, steps=TRAIN_STEPS, learning_rate=LEARNING_RATE)["plain"]
-    linear = linear_probability(train)
-    boosted = boosted_model(train)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        network_fit = pool.submit(
+            lambda: train_networks(train, {"plain": VARIANTS["plain"]}, steps=TRAIN_STEPS, learning_rate=LEARNING_RATE)["plain"]
+        )
+        linear_fit = pool.submit(linear_probability, train)
+        boosted_fit = pool.submit(boosted_model, train)
+        network, linear, boosted = network_fit.result(), linear_fit.result(), boosted_fit.result()
     with_vec = evaluation.withColumn("_v", array_to_vector("features"))
     parts = {
         "network": with_vec.select("label", network.probability("features").alias("p")),
@@ -140,21 +150,20 @@ def survival_network_regularisation(spark: SparkSession, folder: str) -> DataFra
     """All five network variants trained in shared passes; eval accuracy, data loss and final weight penalty."""
     train, evaluation = _split(spark, folder)
     models = train_networks(train, VARIANTS, steps=TRAIN_STEPS, learning_rate=LEARNING_RATE)
-    frames = []
-    for name, model in models.items():
-        scored = evaluation.select("label", model.probability("features").alias("p"))
-        frames.append(
-            metrics(scored, "label", "p").select(
-                F.lit(name).alias("variant"),
-                "rows",
-                "accuracy",
-                F.col("log_loss").alias("data_loss"),
-                F.lit(float(model.kernel_penalty())).alias("penalty"),
-            )
-        )
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
+    # All five probabilities in one projection, then one aggregate per variant group.
+    scored = evaluation.select("label", *[m.probability("features").alias(f"p_{name}") for name, m in models.items()])
+    long = scored.select(
+        "label",
+        F.explode(F.array(*[F.struct(F.lit(name).alias("variant"), F.col(f"p_{name}").alias("p")) for name in models])).alias("e"),
+    ).select("label", "e.variant", "e.p")
+    penalties = spark.createDataFrame(
+        [(name, float(m.kernel_penalty())) for name, m in models.items()], "variant string, penalty double"
+    )
+    result = (
+        metrics(long, "label", "p", ["variant"])
+        .join(F.broadcast(penalties), "variant")
+        .select("variant", "rows", "accuracy", F.col("log_loss").alias("data_loss"), "penalty")
+    )
     out = run_folder(spark, "survival_network_regularisation")
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
