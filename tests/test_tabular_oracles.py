@@ -19,6 +19,8 @@ CASES = [
     (survival_data.passenger_feature_vectors, survival_data.PASSENGER_FEATURE_VECTORS_SQL),
     (survival_data.passenger_distributions, survival_data.PASSENGER_DISTRIBUTIONS_SQL),
     (wide_data.wide_kfold, wide_data.WIDE_KFOLD_SQL),
+    (wide_data.wide_ingest, wide_data.WIDE_INGEST_SQL),
+    (survival_data.passengers_ingest, survival_data.PASSENGERS_INGEST_SQL),
     (wide_data.fold_class_counts, wide_data.FOLD_CLASS_COUNTS_SQL),
     (wide_data.wide_feature_profile, wide_data.WIDE_FEATURE_PROFILE_SQL),
     (wide_data.majority_vote, wide_data.MAJORITY_VOTE_SQL),

@@ -302,3 +302,11 @@ SELECT feature, survived_group, bin,
        CAST(cnt AS BIGINT) AS count,
        cnt / (sum(cnt) OVER (PARTITION BY feature, survived_group) * ((hi - lo) / 10.0)) AS density
 FROM joined"""
+
+
+PASSENGERS_INGEST_SQL = """
+WITH r AS (SELECT 'train' AS split, * FROM passengers_train UNION ALL SELECT 'eval', * FROM passengers_eval)
+SELECT split, passenger_id, survived, sex, age, n_siblings_spouses, parch, fare, class, deck, embark_town, alone
+FROM r
+WHERE survived IN (0, 1) AND sex IN ('male', 'female') AND class IN ('First', 'Second', 'Third')
+  AND (age IS NULL OR (age >= 0 AND age <= 120)) AND fare >= 0 AND alone IN ('y', 'n')"""

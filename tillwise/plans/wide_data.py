@@ -188,3 +188,14 @@ SELECT * FROM m UNION ALL SELECT * FROM b"""
 
 
 MODEL_COMPARISON_SQL = _model_comparison_sql()
+
+
+def _wide_ingest_sql() -> str:
+    features = "[" + ", ".join(WIDE_FEATURES) + "]"
+    return f"""
+SELECT DISTINCT 'train' AS split, id, target, {features} AS features FROM wide_train WHERE target IN (0, 1)
+UNION ALL
+SELECT DISTINCT 'test', id, CAST(NULL AS DOUBLE), {features} FROM wide_test"""
+
+
+WIDE_INGEST_SQL = _wide_ingest_sql()
