@@ -1,4 +1,4 @@
-"""Model checks without a reference library: closed forms, optimality conditions, kernel
+"""Model checks with no second implementation to compare against: closed forms, optimality conditions, kernel
 identities, finite-difference gradients, norm caps and save/load equality."""
 
 from __future__ import annotations
