@@ -158,7 +158,8 @@ def mix_sources(docs: DataFrame, plan: pd.DataFrame, keep: Sequence[str] = (), s
     offsets = spark.createDataFrame(lanes[["number", "lane", "first"]], "number int, lane int, first long")
     pieces = packed(laned, ["source", *keep]).join(offsets, ["number", "lane"])
     pieces = pieces.withColumn("block", F.col("first") + F.col("lane_block"))
-    return wanted.join(pieces, ["number", "block"]).select("shard", "slot", "source", "doc_id", "words", "text", *keep)
+    # Spark takes the slots for as few as the rows they are made from, and would broadcast them.
+    return wanted.hint("merge").join(pieces, ["number", "block"]).select("shard", "slot", "source", "doc_id", "words", "text", *keep)
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:

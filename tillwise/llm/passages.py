@@ -65,6 +65,7 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
 
     ``context`` identifies all words of the run, ``start`` is its first window and ``windows``
     holds 32 bits of each window's hash; beside the 64-bit ``minimum`` that tells windows apart.
+    ``loops`` says whether the document repeats a window itself.
     """
     low, high = np.uint64((1 << FILTER_BITS) - 1), np.uint64(63)
 
@@ -72,7 +73,7 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             for at in range(0, batch.num_rows, 256):
-                rows = [[], [], [], [], [], []]
+                rows = [[], [], [], [], [], [], []]
                 for k in range(at, min(at + 256, batch.num_rows)):
                     hashes, starts, values = minima(texts[k].as_py(), window)
                     ends = np.append(starts[1:], len(hashes))
@@ -87,18 +88,19 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
                     context = mixed(mixed(mixed(total + sizes.astype(np.uint64)) ^ first) + last)
                     inside = np.repeat(ends[ok] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
                     own = pa.repeat(ids[k], len(ok))
-                    for column, part in zip(rows, (context, values[ok], own, starts[ok], sizes, hashes[inside])):
+                    loops = np.full(len(ok), len(np.unique(hashes)) < len(hashes))
+                    for column, part in zip(rows, (context, values[ok], own, starts[ok], sizes, hashes[inside], loops)):
                         column.append(part)
                 if rows[0]:
-                    context, minimum, _, start, sizes, inner = (np.concatenate(r) if i != 2 else None for i, r in enumerate(rows))
+                    context, minimum, _, start, sizes, inner, loops = (np.concatenate(r) if i != 2 else None for i, r in enumerate(rows))
                     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                     short = pa.array((inner >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     columns = [context.view(np.int64), minimum.view(np.int64), pa.concat_arrays(rows[2]), start.astype(np.int32)]
                     arrays = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns]
-                    arrays.append(pa.ListArray.from_arrays(offsets, short))
-                    yield pa.RecordBatch.from_arrays(arrays, ["context", "minimum", "doc_id", "start", "windows"])
+                    arrays += [pa.ListArray.from_arrays(offsets, short), pa.array(loops)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["context", "minimum", "doc_id", "start", "windows", "loops"])
 
-    schema = "context long, minimum long, doc_id long, start int, windows array<int>"
+    schema = "context long, minimum long, doc_id long, start int, windows array<int>, loops boolean"
     return docs.select("doc_id", "text").mapInArrow(found, schema)
 
 
@@ -107,23 +109,29 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     Equal windows have equal gram minima, so only windows with a minimum that occurs twice are
     looked at.  They are compared run by run first: a run found twice is repeated as a whole.  Only
-    the runs found once, at the edges of shared passages, are compared window by window,
-    against one copy of every other run.
+    where different runs share a minimum, at the edges of shared passages, one copy of each is
+    compared window by window.
     """
     runs = stored(repeated_contexts(docs, window, repeated_minima(docs, window)), "passages")
-    copies = runs.groupBy("context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-    copies = stored(copies.where("n > 1").select("context", "first"), "passages")
-    whole = runs.join(copies.select("context"), "context", "left_semi")
-    whole = whole.select("doc_id", "start", (F.col("start") + F.size("windows") - 1 + window).alias("end"))
-
-    alone = runs.join(copies.select("context"), "context", "left_anti").withColumn("weight", F.lit(1))
-    one = runs.join(copies, "context").where(F.struct("doc_id", "start") == F.col("first")).withColumn("weight", F.lit(2))
-    parts = alone.unionByName(one.drop("first")).select("minimum", "weight", F.explode("windows").alias("window"))
+    places = runs.groupBy("context", "minimum").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"), F.max("loops").alias("loops")
+    )
+    places = stored(places, "passages")
+    length = F.size("windows") - 1 + window
+    whole = runs.select("context", "doc_id", "start", (F.col("start") + length).alias("end"))
+    whole = whole.join(places.where("n > 1").select("context"), "context", "left_semi").drop("context")
+
+    shared = places.groupBy("minimum").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select("minimum")
+    edges = places.join(stored(shared, "passages").withColumn("shared", F.lit(True)), "minimum", "left")
+    edges = edges.where("shared or (loops and n = 1)").select("context", "n", "first")
+    edges = runs.join(edges, "context").where(F.struct("doc_id", "start") == F.col("first"))
+    edges = stored(edges.select("minimum", "doc_id", "start", "n", "windows"), "passages")
+    parts = edges.select("minimum", F.least("n", F.lit(2)).alias("weight"), F.explode("windows").alias("window"))
     often = parts.groupBy("minimum", "window").agg(F.sum("weight").alias("n")).where("n > 1").select("minimum", "window")
-    single = alone.select("minimum", "doc_id", "start", F.posexplode("windows").alias("at", "window"))
+    single = edges.where("n = 1").select("minimum", "doc_id", "start", F.posexplode("windows").alias("at", "window"))
+    single = single.select("minimum", "window", "doc_id", (F.col("start") + F.col("at")).alias("start"))
     single = single.join(stored(often, "passages"), ["minimum", "window"], "left_semi")
-    single = single.select("doc_id", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + window).alias("end"))
-    return whole.unionByName(single)
+    return whole.unionByName(single.select("doc_id", "start", (F.col("start") + window).alias("end")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
