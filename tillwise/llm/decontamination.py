@@ -111,8 +111,8 @@ class PassageIndex:
             end[over] = diagonal[over] + cost[over].argmin(axis=1) + i + 1
         return edits, end
 
-    def search(self, text: str | None) -> pd.DataFrame:
-        """Passages found in a text: ``item_id``, ``passage``, ``edits`` and ``end`` in the lower-cased text."""
+    def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """Passages found in a text: item, passage, edits, and where it ends in the lower-cased text."""
         found = []
         lowered = (text or "").lower()
         overlap = 2 * PASSAGE
@@ -122,9 +122,8 @@ class PassageIndex:
             if passage.size:
                 edits, end = self.verified(codes, passage, diagonal)
                 ok = edits <= self.budget[passage]
-                found += zip(passage[ok], edits[ok], end[ok] + at)
-        rows = [(self.items[p], p, e, end) for p, e, end in found]
-        return pd.DataFrame(rows, columns=["item_id", "passage", "edits", "end"])
+                found += [(self.items[p], p, e, x) for p, e, x in zip(passage[ok], edits[ok], end[ok] + at)]
+        return found
 
 
 def indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
@@ -151,11 +150,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def searched(batches: Iterator[pd.DataFrame], index: PassageIndex = index) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    hits = index.search(text)
-                    if len(hits):
-                        hits.insert(0, "doc_id", doc_id)
-                        yield hits
+                rows = [(d, *hit) for d, text in zip(batch["doc_id"], batch["text"]) for hit in index.search(text)]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "passage", "edits", "end"])
 
         found = found.unionByName(docs.select("doc_id", "text").mapInPandas(searched, schema))
     return found.groupBy("doc_id", "item_id").agg(
@@ -168,7 +164,7 @@ def free_of(index: PassageIndex, text: Column) -> Column:
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: index.search(t).empty).astype(bool)
+        return texts.map(lambda t: not index.search(t)).astype(bool)
 
     return clean.asNondeterministic()(text)
 

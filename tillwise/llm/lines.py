@@ -26,15 +26,24 @@ def line_windows(docs: DataFrame, run: int) -> DataFrame:
         import xxhash
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                lines = (text or "").split("\n")
-                hashes = np.fromiter((xxhash.xxh64_intdigest(x.strip().encode("utf-8")) for x in lines), np.uint64, len(lines))
-                windows = mixed(chained(hashes, run))
-                starts, values = runs_of_minima(mixed(hashes), run)
-                if starts.size:
-                    least = np.repeat(values, np.diff(np.append(starts, len(windows))))
-                    place = np.arange(len(windows), dtype=np.int32)
-                    yield pd.DataFrame({"fingerprint": least.view(np.int64), "window": windows.view(np.int64), "doc_id": doc_id, "start": place})
+            for at in range(0, len(batch), 512):
+                part = batch.iloc[at : at + 512]
+                least, windows, sizes = [], [], []
+                for text in part["text"]:
+                    lines = (text or "").split("\n")
+                    hashes = np.array([xxhash.xxh64_intdigest(x.strip().encode("utf-8")) for x in lines], np.uint64)
+                    windows.append(mixed(chained(hashes, run)))
+                    starts, values = runs_of_minima(mixed(hashes), run)
+                    least.append(np.repeat(values, np.diff(np.append(starts, len(windows[-1])))))
+                    sizes.append(len(windows[-1]))
+                yield pd.DataFrame(
+                    {
+                        "fingerprint": np.concatenate(least).view(np.int64),
+                        "window": np.concatenate(windows).view(np.int64),
+                        "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                        "start": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+                    }
+                )
 
     usable = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     return usable.mapInPandas(found, "fingerprint long, window long, doc_id long, start int")
