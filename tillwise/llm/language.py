@@ -20,6 +20,8 @@ SAMPLE_CHARS = 1_000_000
 #: Texts are scored in pieces of at most this many characters, so memory does not follow their length.
 PIECE_CHARS = 1 << 18
 HELD_OUT_PARTS = 5
+#: Nats per symbol by which a text in two known languages may exceed the usual cross-entropy; never rejected.
+MIXED_ABOVE = 1.2
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 DRAWS = 1_000_000
 
@@ -184,7 +186,7 @@ def merged(models: dict[str, KneserNey], grams: np.ndarray) -> LanguageModels:
 def labelled_sample(docs: DataFrame, sample_chars: int) -> DataFrame:
     """``lang``, ``text`` and ``part`` (fit or calibrate) of a bounded random sample per language.
 
-    Documents are drawn by a hash of doc_id.  One longer than a tenth of ``sample_chars``
+    Documents are drawn by a hash of doc_id; one row per language tells the share.  One longer than a tenth of ``sample_chars``
     isn't used for fitting, since it would outweigh the others.
     """
     usable = docs.where(
@@ -195,7 +197,7 @@ def labelled_sample(docs: DataFrame, sample_chars: int) -> DataFrame:
     fit = draw < F.least(F.lit(0.8), F.lit(sample_chars) / F.col("chars"))
     calibrate = draw >= 1 - F.least(F.lit(0.2), F.lit(sample_chars / 4) / F.col("chars"))
     part = F.when(fit, "fit").when(calibrate, "calibrate")
-    return usable.join(sizes, "lang").select("lang", "text", part.alias("part")).where(F.col("part").isNotNull())
+    return usable.join(F.broadcast(sizes), "lang").select("lang", "text", part.alias("part")).where(F.col("part").isNotNull())
 
 
 def fit_languages(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels | None:
@@ -245,11 +247,11 @@ def calibrated(models: LanguageModels, sample: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"k": column[ok].astype(int), "entropy": values[ok, column[ok].astype(int)], "length": lengths[ok]})
 
     seen = sample.mapInPandas(measured, "k int, entropy double, length double").toPandas()
-    limits = np.tile([float(np.log(models.alphabet)), 0.5, 4.0], (len(models.names), 1))
+    limits = np.tile([float(np.log(models.alphabet)), MIXED_ABOVE, 6.0], (len(models.names), 1))
     for k, own in seen.groupby("k"):
         usual = own["entropy"].median()
         above, length = own["entropy"] - usual, own["length"]
-        fixed = 1.5 * max(above[length >= 200].max(), 0.5) if (length >= 200).any() else 0.75
+        fixed = max(1.5 * above[length >= 200].max(), MIXED_ABOVE) if (length >= 200).any() else MIXED_ABOVE
         limits[k] = usual, fixed, 1.5 * max(((above - fixed) * np.sqrt(length)).max(), 4.0)
     return limits
 
