@@ -10,8 +10,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from tillwise.plans.ensemble import model_store
 from tillwise.session import shared_root
 from tillwise.sources.incremental import merge_batches
+from tillwise.sources.tables import wide_schema
 from tillwise.streaming.ingest import run_stream_ingest
 from tillwise.streaming.spend import run_country_month_spend, run_daily_sales
 
@@ -59,6 +61,24 @@ def test_merge_resumes_and_reruns_without_change(spark):
     assert days["1003"] == dt.date(2010, 12, 3)
 
 
+def test_merge_picks_up_lines_added_to_a_committed_day(spark):
+    target = fresh(spark, "merge-late")
+    merge_batches(spark, frame(spark, ROWS[:1]), target)
+    assert merge_batches(spark, frame(spark, ROWS[:3]), target).count() == 2
+    # A feed that brings only the new line of a committed day keeps the lines already there.
+    new = ("1009", *ROWS[0][1:])
+    assert merge_batches(spark, frame(spark, [new]), target).count() == 3
+    assert merge_batches(spark, frame(spark, ROWS[:3]), target).count() == 3
+
+
+def test_model_store_follows_the_training_rows(spark, tmp_path):
+    row = (1, 1.0, *[0.5] * 300)
+    for name, rows in (("a", [row]), ("b", [row]), ("c", [(1, 0.0, *row[2:])])):
+        spark.createDataFrame(rows, wide_schema(True)).write.parquet(str(tmp_path / name / "wide_train.parquet"))
+    stores = [model_store(spark, str(tmp_path / name)) for name in "abc"]
+    assert stores[0] == stores[1] != stores[2]
+
+
 def write_feed(spark, landing, rows, _name):
     frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
 

@@ -4,14 +4,15 @@ Each calendar day (UTC) of ``loaded_at`` is one batch.  A row is inserted
 unless an equal row (all nine columns, NULLs equal) is already curated.  Two
 equal rows share ``loaded_at`` and so the same load day; the curated table is
 therefore partitioned by that day (``first_batch``), and merging a batch
-replaces exactly its own partition with the batch's distinct rows, reading no
-other day.  That replacement is what makes a re-run idempotent.
+replaces exactly its own partition, reading no other day.
 
 Commit protocol: the partitions of a commit are written with dynamic partition
 overwrite (staged, then moved into place when the job commits), and only after
-that one marker per commit, listing its batches, is written under ``_batches``.
-A restart skips listed batches and rewrites any batch not listed, so a stop at
-any point leaves the final table unchanged.
+that a marker under ``_batches`` lists each of its days with the row count and
+an order-free hash of the source rows it was made from.  A restart skips days
+whose source rows are unchanged.  A day that gained or changed lines is merged
+again with what is curated, and one that isn't listed is rewritten, so a stop at any point
+loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -26,69 +27,73 @@ from tillwise.operators.retail import LINE_COLUMNS
 from tillwise.session import list_names, path_exists, read_small_text, write_marker
 
 
-def committed_batches(spark: SparkSession, target: str) -> set[str]:
-    """Load days listed by the commit markers of ``target``."""
-    days: set[str] = set()
+CURATED_SCHEMA = (
+    "invoice string, stock_code string, description string, quantity bigint, invoice_date string, "
+    "price double, customer_id bigint, country string, loaded_at timestamp, first_batch date"
+)
+
+
+def committed_batches(spark: SparkSession, target: str) -> dict[str, str]:
+    """Each committed load day with the state of its source rows; later markers replace earlier ones."""
+    days: dict[str, str] = {}
     for name in list_names(spark, f"{target}/_batches"):
         if name.endswith(".commit"):
-            days.update(d for d in read_small_text(spark, f"{target}/_batches/{name}").split() if d)
+            for line in read_small_text(spark, f"{target}/_batches/{name}").splitlines():
+                day, _, state = line.partition(" ")
+                days[day] = state
     return days
 
 
+def source_states(batched: DataFrame) -> dict:
+    """Row count and order-free hash of each load day's source rows."""
+    digest = F.sum(F.xxhash64(*LINE_COLUMNS).cast("decimal(38,0)"))
+    states = batched.groupBy("first_batch").agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
+    return {r["first_batch"]: f"{r['rows']} {r['digest']}" for r in states.where("first_batch is not null").collect()}
+
+
 def merge_batches(
     spark: SparkSession,
     lines: DataFrame,
     target: str,
     days: Sequence | None = None,
     days_per_commit: int | None = None,
-    files_per_day: int = 1,
 ) -> DataFrame:
-    """Merge the pending load-day batches of ``lines`` into ``target``; returns the curated table.
+    """Merge the new or changed load-day batches of ``lines`` into ``target``; returns the curated table.
 
     ``days`` limits the run to those batches (default: every day present).
     ``days_per_commit`` bounds how many batches one job writes; by default all
-    pending batches go in one job (one scan of the source), each still its own
-    partition and its own marker.  ``files_per_day`` spreads one day's rows over
-    that many tasks and files (by a hash of the row, so equal rows meet in one
-    task and are collapsed there without a second shuffle); raise it when a
-    day's batch is larger than one task should write.
+    pending batches go in one job.  Repeats are removed first; then rows are
+    dealt out by day, large days over several tasks and small ones together.
     """
-    batched = lines.withColumn("first_batch", utc_day(F.col("loaded_at")))
-    present = [r["first_batch"] for r in batched.select("first_batch").distinct().orderBy("first_batch").collect()]
-    present = [d for d in present if d is not None]
-    if days is not None:
-        wanted = {str(d) for d in days}
-        present = [d for d in present if str(d) in wanted]
+    batched = lines.select(*LINE_COLUMNS, utc_day(F.col("loaded_at")).alias("first_batch"))
+    states = source_states(batched)
     done = committed_batches(spark, target)
-    pending = [d for d in present if str(d) not in done]
+    wanted = None if days is None else {str(d) for d in days}
+    pending = [d for d in sorted(states) if done.get(str(d)) != states[d] and (wanted is None or str(d) in wanted)]
     step = days_per_commit or max(len(pending), 1)
     for start in range(0, len(pending), step):
         chunk = pending[start : start + step]
-        salt = F.pmod(F.xxhash64(*LINE_COLUMNS), F.lit(files_per_day))
-        rows = (
-            batched.where(F.col("first_batch").isin(chunk))
-            .repartition(F.col("first_batch"), salt)
-            .dropDuplicates([*LINE_COLUMNS, "first_batch"])
-        )
+        rows = batched.where(F.col("first_batch").isin(chunk))
+        if any(str(d) in done for d in chunk):
+            rows = rows.unionByName(curated_table(spark, target).where(F.col("first_batch").isin(chunk)))
         (
-            rows.write.mode("overwrite")
+            rows.dropDuplicates()
+            .hint("rebalance", "first_batch")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("first_batch")
             .parquet(f"{target}/table")
         )
-        write_marker(spark, f"{target}/_batches/{chunk[0]}_{chunk[-1]}.commit", "\n".join(str(d) for d in chunk))
+        number = len(list_names(spark, f"{target}/_batches"))
+        text = "\n".join(f"{d} {states[d]}" for d in chunk)
+        write_marker(spark, f"{target}/_batches/{number:09d}.commit", text)
     return curated_table(spark, target)
 
 
 def curated_table(spark: SparkSession, target: str) -> DataFrame:
     """The curated rows of committed batches, nine columns plus ``first_batch``."""
     if not path_exists(spark, f"{target}/table"):
-        schema = "invoice string, stock_code string, description string, quantity bigint, invoice_date string, " \
-            "price double, customer_id bigint, country string, loaded_at timestamp, first_batch date"
-        return spark.createDataFrame([], schema)
-    table = spark.read.schema(
-        "invoice string, stock_code string, description string, quantity bigint, invoice_date string, "
-        "price double, customer_id bigint, country string, loaded_at timestamp, first_batch date"
-    ).parquet(f"{target}/table")
-    done = [d for d in committed_batches(spark, target)]
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    table = spark.read.schema(CURATED_SCHEMA).parquet(f"{target}/table")
+    done = list(committed_batches(spark, target))
     return table.where(F.col("first_batch").cast("string").isin(done)).select(*LINE_COLUMNS, "first_batch")
