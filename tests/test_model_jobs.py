@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,32 @@ def test_segments_cover_every_customer(spark, folder):
     lines = spark.read.parquet(f"{folder}/invoice_lines.parquet").na.drop()
     assert sum(r["customers"] for r in rows) == lines.select("customer_id").distinct().count()
     assert all(r["top_words"] for r in rows)
+
+
+def test_segment_members_lie_nearest_their_own_segment(spark, folder):
+    rows = segments.customer_segment_members(spark, folder).toPandas()
+    features = np.stack(rows["features"])
+    names = sorted(rows["segment"].unique())
+    centres = np.stack([features[rows["segment"] == s].mean(axis=0) for s in names])
+    nearest = ((features[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.mean(np.array(names)[nearest] == rows["segment"]) >= 0.95
+    assert rows["customer_id"].is_unique and 2 <= len(names) <= 20
+
+
+def test_customers_who_differ_only_in_words_are_told_apart(spark):
+    # Made-up customers with the same purchases of either lamps or cups.
+    lines = [(c, f"{c}-{i}", "01/2011", 500, "LAMP" if c % 2 else "CUP") for c in range(40) for i in range(3)]
+    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, month string, value_pence long, description string")
+    counts = segments.key_token_counts(prepared, "customer_id", "description")
+    rows = segments.segment_customers(prepared, counts).collect()
+    assert not {r["segment"] for r in rows if r["customer_id"] % 2} & {r["segment"] for r in rows if not r["customer_id"] % 2}
+
+
+def test_invoice_churn_model_ranks_test_invoices(spark):
+    rows = churn_model.invoice_churn_model(spark, os.path.join(data_root(), "sf0.1")).toPandas()
+    test = rows[rows["split"] == "test"]
+    rank, positive = test["probability"].rank(), test["churn"] == 1
+    area = (rank[positive].sum() - positive.sum() * (positive.sum() + 1) / 2) / (positive.sum() * (~positive).sum())
+    assert area >= 0.75
+    assert (test["prediction"] == test["churn"]).mean() >= test["churn"].value_counts(normalize=True).max() - 0.01
+    assert rows["invoice"].is_unique and rows["probability"].between(0, 1).all()

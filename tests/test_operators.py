@@ -68,7 +68,7 @@ def test_heavy_hitter_estimates_within_bound(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string").repartition(4)
     truth = Counter(words)
     n = sum(truth.values())
-    got = X.approx_top_tokens(df, "d", k=15, capacity=200).collect()
+    got = X.approx_top_tokens(df, "d", k=15).collect()
     assert len(got) == 15
     for r in got:
         assert truth[r["token"]] - n / 201 - 1 <= r["occurrences"] <= truth[r["token"]]

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -177,11 +178,11 @@ def _unflatten(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-TREE_REDUCE_ABOVE = 256
+BLOCK_ROWS = 16_384
 
 
 def _blocks(data: DataFrame, mean: np.ndarray, scale: np.ndarray):
-    """Standardised (x, y) numpy blocks, one per partition, cached.
+    """Standardised (x, y) numpy blocks of at most ``BLOCK_ROWS`` rows, cached.
 
     Training data held in fewer partitions than the cluster has cores is
     spread over all of them once, so every step uses every core.
@@ -191,17 +192,14 @@ def _blocks(data: DataFrame, mean: np.ndarray, scale: np.ndarray):
         data = data.repartition(cores)
 
     def to_block(rows):
-        xs, ys = [], []
-        for r in rows:
-            xs.append(r[0])
-            ys.append(r[1])
-        if xs:
-            yield ((np.asarray(xs, dtype=np.float64) - mean) / scale, np.asarray(ys, dtype=np.float64))
+        while block := list(islice(rows, BLOCK_ROWS)):
+            x = np.asarray([r[0] for r in block], dtype=np.float64)
+            yield (x - mean) / scale, np.asarray([r[1] for r in block], dtype=np.float64)
 
     return data.rdd.mapPartitions(to_block).cache()
 
 
-def _gradient_sums(blocks, specs: list[NetworkSpec], weight_sets: list[list[np.ndarray]], n_partitions: int) -> np.ndarray:
+def _gradient_sums(blocks, specs: list[NetworkSpec], weight_sets: list[list[np.ndarray]]) -> np.ndarray:
     """[rows, then per spec: loss, activity penalty, flattened gradients], summed over all blocks."""
 
     def partial(block):
@@ -213,10 +211,7 @@ def _gradient_sums(blocks, specs: list[NetworkSpec], weight_sets: list[list[np.n
             parts.append(_flatten(grads))
         return np.concatenate(parts)
 
-    mapped = blocks.map(partial)
-    if n_partitions > TREE_REDUCE_ABOVE:
-        return mapped.treeReduce(np.add, depth=2)
-    return mapped.reduce(np.add)
+    return blocks.map(partial).treeReduce(np.add)
 
 
 def standardisation(rows: DataFrame, features: str) -> tuple[np.ndarray, np.ndarray]:
@@ -246,7 +241,6 @@ def train_networks(
     d = len(data.first()["x"])
     mean, scale = standardisation(data, "x")
     blocks = _blocks(data, mean, scale)
-    n_partitions = blocks.getNumPartitions()
     names = list(specs)
     spec_list = [specs[n] for n in names]
     weight_sets = [init_weights(d, spec, seed) for spec in spec_list]
@@ -254,7 +248,7 @@ def train_networks(
     adam_v = [[np.zeros_like(w) for w in ws] for ws in weight_sets]
     histories: list[list[float]] = [[] for _ in names]
     for step in range(1, steps + 1):
-        total = _gradient_sums(blocks, spec_list, weight_sets, n_partitions)
+        total = _gradient_sums(blocks, spec_list, weight_sets)
         n = total[0]
         pos = 1
         for i, spec in enumerate(spec_list):

@@ -1,9 +1,7 @@
 """Adding up per-task statistic vectors.
 
-Distributed trainers emit one vector of partial sums per task.  With few
-tasks the vectors are collected and added on the driver (one stage, the
-driver receives at most ``COLLECT_LIMIT`` vectors); with more, Spark adds them
-with a tree-shaped vector aggregate so the driver receives a single vector.
+Distributed trainers emit one vector of partial sums per task; Spark adds them in a
+tree-shaped aggregate, so the driver receives a single vector whatever the number of tasks.
 """
 
 from __future__ import annotations
@@ -14,12 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COLLECT_LIMIT = 256
 
-
-def sum_partials(partial: DataFrame, column: str, n_partitions: int) -> np.ndarray:
+def sum_partials(partial: DataFrame, column: str) -> np.ndarray:
     """Element-wise sum of the array column ``column`` over all rows of ``partial``."""
-    if n_partitions <= COLLECT_LIMIT:
-        vectors = [np.asarray(r[column], dtype=np.float64) for r in partial.collect()]
-        return np.sum(vectors, axis=0)
     return partial.select(Summarizer.sum(array_to_vector(F.col(column))).alias("s")).first()["s"].toArray()

@@ -7,11 +7,13 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.frames import complete_rows
 from tillwise.operators.splits import train_test_split
+from tillwise.plans.churn import invoice_features
 from tillwise.session import run_folder
 from tillwise.sources.tables import invoice_churn
 
@@ -55,3 +57,24 @@ def churn_tree_training(spark: SparkSession, folder: str) -> DataFrame:
     test_acc = result.where(F.col("split") == "test").agg(F.avg((F.col("churn") == F.col("prediction")).cast("double"))).first()[0]
     log.info("churn tree test accuracy: %s", test_acc)
     return result
+
+
+def invoice_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn customer churn from invoice features derived from the sales lines, and score every invoice.
+
+    The tree sees value, month and customer of the train invoices only.  It is deep and its customer
+    splits are fine, since a customer's invoices share one churn flag.
+    """
+    features = invoice_features(spark, folder)
+    split = train_test_split("invoice", seed=0)
+    target = run_folder(spark, "invoice_churn_model")
+    features.withColumn("split", split).withColumn("label", F.col("churn").cast("double")).write.parquet(f"{target}/features")
+    rows = spark.read.parquet(f"{target}/features")
+    assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features", handleInvalid="keep")
+    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=14, maxBins=2048, minInstancesPerNode=3, seed=0)
+    model = Pipeline(stages=[assembler, tree]).fit(rows.where("split = 'train'"))
+    scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    result = scored.select("invoice", "split", "churn", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
+    right = result.where("split = 'test'").agg(F.avg((F.col("churn") == F.col("prediction")).cast("double"))).first()[0]
+    log.info("invoice churn tree test accuracy: %s", right)
+    return result

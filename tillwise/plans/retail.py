@@ -329,7 +329,7 @@ def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen most frequent description words, from bounded-memory per-task summaries."""
+    """The fifteen most frequent description words, from a frequent-items sketch of bounded size."""
     return X.approx_top_tokens(invoice_lines(spark, folder), "description", k=15)
 
 
