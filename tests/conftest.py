@@ -37,8 +37,8 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillwise-test-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-test-"))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

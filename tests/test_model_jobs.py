@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillwise.plans import churn_model, ensemble, segments, survival_models
+from tillwise.plans import churn_model, ensemble, learning_curve, segments, survival_models
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +120,34 @@ def test_invoice_churn_model_ranks_test_invoices(spark):
     assert area >= 0.75
     assert (test["prediction"] == test["churn"]).mean() >= test["churn"].value_counts(normalize=True).max() - 0.01
     assert rows["invoice"].is_unique and rows["probability"].between(0, 1).all()
+
+
+def test_churn_risk_ranks_customers_and_beats_the_churn_rate(spark):
+    rows = churn_model.customer_churn_risk(spark, os.path.join(data_root(), "sf0.1")).toPandas()
+    rank, churned = rows["probability"].rank(), rows["churned"] == 1
+    area = (rank[churned].sum() - churned.sum() * (churned.sum() + 1) / 2) / (churned.sum() * (~churned).sum())
+    assert rows["customer_id"].is_unique and rows["probability"].between(0, 1).all() and area >= 0.58
+    usual = rows["fold"].map(lambda k: rows.loc[rows["fold"] != k, "churned"].mean())
+    loss = [-np.log(np.where(churned, p, 1 - p)).mean() for p in (rows["probability"], usual)]
+    assert loss[0] < loss[1]
+
+
+def test_churn_risk_ignores_what_a_customer_buys_after_the_cutoff(spark):
+    lines = [(1, "a", "2011-01-05", 100), (1, "b", "2011-07-01", 900), (2, "c", "2011-01-05", 100), (3, "d", "2011-08-01", 50)]
+    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, day string, value_pence long")
+    prepared = prepared.withColumn("invoice_ts", F.col("day").cast("timestamp_ntz"))
+    rows = churn_model.purchase_habits(prepared).orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["churned"]) for r in rows] == [(1, 0), (2, 1)]
+    assert rows[0][2:] == rows[1][2:]
+
+
+def test_accuracy_grows_with_the_training_set(spark):
+    rows = learning_curve.overfitting_curve(spark, os.path.join(data_root(), "sf0.1")).toPandas()
+    curve = rows.set_index(["family", "train_rows"])["heldout_accuracy"]
+    archive = spark.read.parquet(os.path.join(data_root(), "sf0.1", "wide_archive.parquet"))
+    whole = rows["train_rows"].max()
+    assert whole + rows["heldout_rows"].max() == archive.count()
+    majority = archive.agg(F.greatest(F.avg("target"), 1 - F.avg("target"))).first()[0]
+    assert min(curve["logistic", whole], curve["svm_linear", whole]) >= majority + 0.15
+    assert curve["logistic", whole] >= curve["logistic", 250] + 0.05
+    assert learning_curve.training_sizes(1000) == [250, 500, 1000] and learning_curve.training_sizes(0) == []

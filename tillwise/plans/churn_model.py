@@ -1,21 +1,23 @@
-"""The hand-labelled churn sample: a seeded split and a decision tree on invoice features."""
+"""Churn models: trees on the hand-labelled sample and on invoices, and the risk of losing each customer."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.churn import Periods
 from tillwise.operators.frames import complete_rows
-from tillwise.operators.splits import train_test_split
+from tillwise.operators.retail import complete_lines, prepare_lines
+from tillwise.operators.splits import kfold, train_test_split
 from tillwise.plans.churn import invoice_features
 from tillwise.session import run_folder
-from tillwise.sources.tables import invoice_churn
+from tillwise.sources.tables import invoice_churn, invoice_lines
 
 log = logging.getLogger(__name__)
 
@@ -78,3 +80,71 @@ def invoice_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     right = result.where("split = 'test'").agg(F.avg((F.col("churn") == F.col("prediction")).cast("double"))).first()[0]
     log.info("invoice churn tree test accuracy: %s", right)
     return result
+
+
+RISK_SEED = 12883823
+RISK_FOLDS = 3
+RISK_FEATURES = ["recency", "tenure", "invoices", "lines", "value", "cancelled", "recent_share", "pace"]
+
+
+def purchase_habits(prepared: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Each first-period customer's buying habits before the cutoff, and whether they stayed away after it.
+
+    Lines are summed per invoice first, so a customer with very many lines is spread over tasks.
+    Only ``churned`` looks past the cutoff.
+    """
+    ts = F.col("invoice_ts")
+    before = F.col("second") == 0
+    invoices = prepared.where(ts < F.lit(periods.end).cast("timestamp_ntz")).groupBy("customer_id", "invoice", periods.in_second(ts).cast("int").alias("second"))
+    invoices = invoices.agg(
+        F.min("invoice_ts").alias("at"),
+        F.max(periods.in_first(ts)).alias("first"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("value_pence").alias("pence"),
+    )
+    age = F.datediff(F.lit(periods.cutoff).cast("date"), F.col("at").cast("date"))
+    habits = invoices.groupBy("customer_id").agg(
+        F.max("first").alias("first"),
+        (1 - F.max("second")).alias("churned"),
+        F.min(F.when(before, age)).alias("newest"),
+        F.max(F.when(before, age)).alias("oldest"),
+        F.count(F.when(before, 1)).alias("bought"),
+        F.count(F.when(before & F.col("invoice").startswith("C"), 1)).alias("returned"),
+        F.count(F.when(before & (age <= 90), 1)).alias("recent"),
+        F.sum(F.when(before, F.col("lines"))).alias("n"),
+        F.sum(F.when(before, F.col("pence"))).alias("pence"),
+    )
+    return habits.where("first").select(
+        "customer_id",
+        F.col("churned").cast("int").alias("churned"),
+        F.log1p("newest").alias("recency"),
+        F.log1p("oldest").alias("tenure"),
+        F.log1p("bought").alias("invoices"),
+        F.log1p("n").alias("lines"),
+        F.log1p("pence").alias("value"),
+        F.log1p("returned").alias("cancelled"),
+        (F.col("recent") / F.col("bought")).alias("recent_share"),
+        F.log1p((F.col("oldest") - F.col("newest")) / F.col("bought")).alias("pace"),
+    )
+
+
+def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a first-period customer doesn't come back, from first-period purchases alone.
+
+    Customers fall into three folds by their number; each fold is scored by a logistic model
+    that was fitted on the other two.
+    """
+    habits = purchase_habits(prepare_lines(complete_lines(invoice_lines(spark, folder))))
+    habits = habits.withColumn("fold", kfold("customer_id", RISK_FOLDS, RISK_SEED))
+    target = run_folder(spark, "customer_churn_risk")
+    VectorAssembler(inputCols=RISK_FEATURES, outputCol="features").transform(habits).write.parquet(f"{target}/habits")
+    rows = spark.read.parquet(f"{target}/habits")
+    learner = LogisticRegression(labelCol="churned", regParam=0.01)
+    result = None
+    for k in range(RISK_FOLDS):
+        model = learner.fit(rows.where(F.col("fold") != k))
+        model.write().save(f"{target}/model-{k}")
+        scored = model.transform(rows.where(F.col("fold") == k))
+        scored = scored.select("customer_id", "fold", "churned", vector_to_array("probability")[1].alias("probability"))
+        result = scored if result is None else result.unionByName(scored)
+    return result

@@ -55,8 +55,7 @@ def shared_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="tillwise-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -85,11 +84,6 @@ def stable_folder(spark: SparkSession, job: str, key: str) -> str:
     return f"{shared_root(spark)}/tillwise/{job}/{digest}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few plain-Python file reads of small metadata."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -123,8 +117,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs.rename(tmp, target)
 
 
-
-
 def read_small_text(spark: SparkSession, path: str) -> str:
     """Contents of a small text file (commit markers), through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

@@ -69,6 +69,7 @@ SCHEMAS = {
     "passengers_eval": PASSENGER_SCHEMA,
     "wide_train": wide_schema(True),
     "wide_test": wide_schema(False),
+    "wide_archive": wide_schema(True),
 }
 
 
