@@ -28,16 +28,16 @@ def read_csv(
 
     Reading happens in two passes: text first (so a null word cannot force a
     numeric column to text), then each column is cast to the narrowest of
-    long, double or text that all its non-null values fit.  ``id_columns`` are
-    read through double into long (``17850.0`` -> 17850).
+    long, double or text that all its non-blank values fit.  Blanks are NULL in numeric columns and
+    stay as they are in text.  ``id_columns`` are read through double into long (``17850.0`` -> 17850).
     """
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     cleaned = raw.select(
-        *[F.when(F.col(c).isin(*null_words) | (F.trim(F.col(c)) == ""), None).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        *[F.when(F.col(c).isin(*null_words), None).otherwise(F.col(c)).alias(c) for c in raw.columns]
     )
     checks = []
     for c in raw.columns:
-        present = F.col(c).isNotNull()
+        present = F.trim(c) != ""
         checks.append(F.min(F.when(present, F.col(c).try_cast("long").isNotNull())).alias(f"{c}__long"))
         checks.append(F.min(F.when(present, F.col(c).try_cast("double").isNotNull())).alias(f"{c}__double"))
     fits = cleaned.agg(*checks).first()
@@ -57,11 +57,12 @@ def read_csv(
 def read_csv_typed(spark: SparkSession, path: str, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """A header CSV read by position as text with the given column names; ``numeric`` columns cast to double.
 
-    Rows with the wrong number of fields fail the read instead of being dropped.
+    Rows with the wrong number of fields and malformed numbers fail the read; null words and blanks are NULL.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("escape", '"').csv(path)
-    return raw.select(*[F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c) for c in columns])
+    number = lambda c: F.when(F.col(c).isin(*NULL_WORDS) | (F.trim(c) == ""), None).otherwise(F.col(c)).cast("double")
+    return raw.select(*[number(c).alias(c) if c in numeric else F.col(c) for c in columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
