@@ -208,3 +208,21 @@ def test_pipeline_stages_take_effect(spark, small_dir):
     single = corpus_pipeline.one_of_each(spark, docs, small_dir)
     assert single.count() == simhash.near_duplicates(docs).select("component_id").distinct().count()
     assert hashlib.sha256(b"").hexdigest() == passages.documents_without_repeats(spark, small_dir).where("n_removed = n_words").first()["kept_sha256"]
+
+
+def test_pipeline_stages_take_odd_rows_and_empty_tables(spark, small_dir):
+    import corpus_pipeline
+
+    # Every stage gets the odd rows themselves, not what the stages before it leave.
+    docs, counts = odd_documents(spark), {}
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, small_dir)
+        counts[name] = out.count()
+        assert out.columns[: len(corpus_pipeline.COLUMNS)] == corpus_pipeline.COLUMNS
+        assert stage(spark, empty(spark), small_dir).count() == 0
+    assert 0 < counts["language"] <= docs.where(F.col("text").rlike("[a-z]")).count()
+    assert counts["near_duplicates"] == simhash.near_duplicates(docs).select("component_id").distinct().count()
+    assert counts["benchmark"] == counts["shards"] == docs.count()
+    words = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
+    mixed = corpus_pipeline.mixed_sources(spark, docs, small_dir)
+    assert mixed.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] == pytest.approx(words, rel=0.05)
