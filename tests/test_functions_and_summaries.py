@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import invoice_instant_utc, invoice_ts, month_key, utc_day
 from tillwise.functions.hashing import seeded_draw
-from tillwise.functions.money import line_value, pence
+from tillwise.functions.money import line_value, price_units
 from tillwise.functions.text import tokens
 from tillwise.operators import summaries as S
 
@@ -48,11 +48,11 @@ def test_tokens_split_unicode_whitespace_and_keep_case(spark):
     assert got[1]["t"] == [] and got[2]["t"] == []
 
 
-def test_money_in_pence(spark):
-    rows = [(2.95, 3), (-0.1, -7), (0.0, 5), (1.005, 2)]
-    got = spark.createDataFrame(rows, "p double, q bigint").select(pence(F.col("p")).alias("c"), line_value(F.col("p"), F.col("q")).alias("v")).collect()
-    assert [r["c"] for r in got] == [295, -10, 0, 100 if round(1.005 * 100) == 100 else 101]
-    assert got[0]["v"] == 8.85 and got[1]["v"] == 0.7
+def test_money_is_exact_to_fractions_of_a_penny(spark):
+    rows = [(2.95, 3), (-0.1, -7), (0.0, 5), (0.001, 1000)]
+    got = spark.createDataFrame(rows, "p double, q bigint").select(price_units(F.col("p")).alias("c"), line_value(F.col("p"), F.col("q")).alias("v")).collect()
+    assert [r["c"] for r in got] == [29500, -1000, 0, 10]
+    assert [r["v"] for r in got] == [8.85, 0.7, 0.0, 1.0]
 
 
 def test_seeded_draw_matches_python_md5(spark):

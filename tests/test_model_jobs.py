@@ -106,7 +106,7 @@ def test_segment_members_lie_nearest_their_own_segment(spark, folder):
 def test_customers_who_differ_only_in_words_are_told_apart(spark):
     # Made-up customers with the same purchases of either lamps or cups.
     lines = [(c, f"{c}-{i}", "01/2011", 500, "LAMP" if c % 2 else "CUP") for c in range(40) for i in range(3)]
-    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, month string, value_pence long, description string")
+    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, month string, value_units long, description string")
     counts = segments.key_token_counts(prepared, "customer_id", "description")
     rows = segments.segment_customers(prepared, counts).collect()
     assert not {r["segment"] for r in rows if r["customer_id"] % 2} & {r["segment"] for r in rows if not r["customer_id"] % 2}
@@ -134,7 +134,7 @@ def test_churn_risk_ranks_customers_and_beats_the_churn_rate(spark):
 
 def test_churn_risk_ignores_what_a_customer_buys_after_the_cutoff(spark):
     lines = [(1, "a", "2011-01-05", 100), (1, "b", "2011-07-01", 900), (2, "c", "2011-01-05", 100), (3, "d", "2011-08-01", 50)]
-    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, day string, value_pence long")
+    prepared = spark.createDataFrame(lines, "customer_id long, invoice string, day string, value_units long")
     prepared = prepared.withColumn("invoice_ts", F.col("day").cast("timestamp_ntz"))
     rows = churn_model.purchase_habits(prepared).orderBy("customer_id").collect()
     assert [(r["customer_id"], r["churned"]) for r in rows] == [(1, 0), (2, 1)]

@@ -11,11 +11,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from tillwise.plans.ensemble import model_store
-from tillwise.session import shared_root
+from tillwise.session import list_names, shared_root
 from tillwise.sources.incremental import merge_batches
 from tillwise.sources.tables import wide_schema
 from tillwise.streaming.ingest import run_stream_ingest
-from tillwise.streaming.spend import run_country_month_spend, run_daily_sales
+from tillwise.streaming.spend import current_country_month_spend, run_country_month_spend, run_daily_sales
 
 SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_date string, "
@@ -117,6 +117,11 @@ def test_stream_aggregates_resume_and_match_batch_totals(spark):
         ("DE", None): (1, 2.0),
         ("UK", "03/2011"): (1, 9.3),
     }
+    versions = list_names(spark, f"{base}/cm")
+    assert len(versions) == 2
+    # A version that a stop left unfinished is not read.
+    spark.read.parquet(f"{base}/cm/{versions[0]}").limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/cm/version=999999999999")
+    assert current_country_month_spend(spark, f"{base}/cm").count() == 4
     daily = {r["day"]: r for r in run_daily_sales(spark, landing, f"{base}/ds", f"{base}/ck-ds").collect()}
     assert set(daily) == {dt.date(2010, 12, 1), dt.date(2010, 12, 2), dt.date(2010, 9, 15), dt.date(2011, 3, 1)}
     d1 = daily[dt.date(2010, 12, 1)]

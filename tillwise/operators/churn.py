@@ -113,7 +113,7 @@ def churned_customer_spend(prepared: DataFrame, periods: Periods = Periods()) ->
         prepared.groupBy("customer_id")
         .agg(
             F.count(F.when(first, True)).alias("first_lines"),
-            F.sum(F.when(first, F.col("value_pence")).otherwise(0)).alias("first_pence"),
+            F.sum(F.when(first, F.col("value_units")).otherwise(0)).alias("first_units"),
             F.max(F.when(periods.in_second(ts), 1).otherwise(0)).alias("second_period"),
         )
         .where(F.col("first_lines") > 0)
@@ -122,12 +122,12 @@ def churned_customer_spend(prepared: DataFrame, periods: Periods = Periods()) ->
     by_status = per_customer.groupBy(status.alias("status")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("first_lines").alias("lines"),
-        F.sum("first_pence").alias("pence"),
+        F.sum("first_units").alias("units"),
     )
     names = spark.createDataFrame([("churned",), ("retained",)], "status string")
     joined = names.join(by_status, "status", "left")
     customers = F.coalesce(F.col("customers"), F.lit(0)).cast("long")
-    total = pounds(F.coalesce(F.col("pence"), F.lit(0)))
+    total = pounds(F.coalesce(F.col("units"), F.lit(0)))
     return joined.select(
         "status",
         customers.alias("customers"),
@@ -188,7 +188,7 @@ def invoice_features(prepared: DataFrame, periods: Periods = Periods()) -> DataF
     small at run time and sort-merges them otherwise.
     """
     per_invoice = prepared.groupBy("invoice").agg(
-        pounds(F.sum("value_pence")).alias("value_m"),
+        pounds(F.sum("value_units")).alias("value_m"),
         F.month(F.min("invoice_ts")).alias("invoice_month"),
         F.min("customer_id").alias("customer_id"),
     )

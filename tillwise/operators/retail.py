@@ -1,7 +1,7 @@
 """Invoice-line preparation and the spend summaries behind the retail charts.
 
 ``prepare_lines`` adds the parsed invoice time, the ``MM/yyyy`` month and the
-line value in pence once, so every summary reads the same derived columns and
+line value in whole money units once, so every summary reads the same derived columns and
 Catalyst prunes whatever a given summary does not use.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import invoice_ts, month_key
-from tillwise.functions.money import pence, pounds, value_pence
+from tillwise.functions.money import pounds, price_units, value_units
 from tillwise.operators.frames import complete_rows
 
 LINE_COLUMNS = [
@@ -35,27 +35,27 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 
 def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Add ``invoice_ts``, ``month``, ``price_pence`` and ``value_pence`` columns."""
+    """Add ``invoice_ts``, ``month``, ``price_units`` and ``value_units`` columns."""
     ts = invoice_ts(F.col("invoice_date"))
     return (
         lines.withColumn("invoice_ts", ts)
         .withColumn("month", month_key(F.col("invoice_ts")))
-        .withColumn("price_pence", pence(F.col("price")))
-        .withColumn("value_pence", value_pence(F.col("price"), F.col("quantity")))
+        .withColumn("price_units", price_units(F.col("price")))
+        .withColumn("value_units", value_units(F.col("price"), F.col("quantity")))
     )
 
 
 def spend_measures() -> list:
     """Mean and sum of signed price and of line value, and the line count.
 
-    Sums are exact pence; means divide the exact sums by the line count.
+    Sums are exact; means divide the exact sums by the line count.
     """
     lines = F.count(F.lit(1))
     return [
-        (pounds(F.sum("price_pence")) / lines).alias("mean_price"),
-        pounds(F.sum("price_pence")).alias("sum_price"),
-        (pounds(F.sum("value_pence")) / lines).alias("mean_value"),
-        pounds(F.sum("value_pence")).alias("sum_value"),
+        (pounds(F.sum("price_units")) / lines).alias("mean_price"),
+        pounds(F.sum("price_units")).alias("sum_price"),
+        (pounds(F.sum("value_units")) / lines).alias("mean_value"),
+        pounds(F.sum("value_units")).alias("sum_value"),
         lines.alias("lines"),
     ]
 
@@ -104,9 +104,9 @@ def spend_report(prepared: DataFrame) -> DataFrame:
 def country_month_grid(prepared: DataFrame, lines_scale: float = 0.04, value_scale: float = 0.0011) -> DataFrame:
     """Lines, total and mean value per (country, month) with scaled bubble sizes."""
     grid = prepared.groupBy("country", "month").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("value_pence").alias("_value_pence")
+        F.count(F.lit(1)).alias("lines"), F.sum("value_units").alias("_value_units")
     )
-    total = pounds(F.col("_value_pence"))
+    total = pounds(F.col("_value_units"))
     mean = total / F.col("lines")
     return grid.select(
         "country",
@@ -125,7 +125,7 @@ def lines_per_month(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("month").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("invoice").alias("invoices"),
-        pounds(F.sum("value_pence")).alias("total_value"),
+        pounds(F.sum("value_units")).alias("total_value"),
     )
 
 
@@ -134,6 +134,6 @@ def customer_monthly_spend(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("customer_id", "month").agg(
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
-        pounds(F.sum("value_pence")).alias("total_value"),
+        pounds(F.sum("value_units")).alias("total_value"),
         F.count(F.when(F.col("invoice").startswith("C"), True)).alias("cancelled_lines"),
     )

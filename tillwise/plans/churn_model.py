@@ -100,7 +100,7 @@ def purchase_habits(prepared: DataFrame, periods: Periods = Periods()) -> DataFr
         F.min("invoice_ts").alias("at"),
         F.max(periods.in_first(ts)).alias("first"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum("value_pence").alias("pence"),
+        F.sum("value_units").alias("units"),
     )
     age = F.datediff(F.lit(periods.cutoff).cast("date"), F.col("at").cast("date"))
     habits = invoices.groupBy("customer_id").agg(
@@ -112,7 +112,7 @@ def purchase_habits(prepared: DataFrame, periods: Periods = Periods()) -> DataFr
         F.count(F.when(before & F.col("invoice").startswith("C"), 1)).alias("returned"),
         F.count(F.when(before & (age <= 90), 1)).alias("recent"),
         F.sum(F.when(before, F.col("lines"))).alias("n"),
-        F.sum(F.when(before, F.col("pence"))).alias("pence"),
+        F.sum(F.when(before, F.col("units"))).alias("units"),
     )
     return habits.where("first").select(
         "customer_id",
@@ -121,7 +121,7 @@ def purchase_habits(prepared: DataFrame, periods: Periods = Periods()) -> DataFr
         F.log1p("oldest").alias("tenure"),
         F.log1p("bought").alias("invoices"),
         F.log1p("n").alias("lines"),
-        F.log1p("pence").alias("value"),
+        F.log1p("units").alias("value"),
         F.log1p("returned").alias("cancelled"),
         (F.col("recent") / F.col("bought")).alias("recent_share"),
         F.log1p((F.col("oldest") - F.col("newest")) / F.col("bought")).alias("pace"),

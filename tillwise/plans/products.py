@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import invoice_ts
-from tillwise.functions.money import pounds, value_pence
+from tillwise.functions.money import pounds, value_units
 from tillwise.functions.text import tokens
 from tillwise.plans.retail import PREPARED_LINES_SQL, TOKENS_SQL, _complete
 from tillwise.session import run_folder
@@ -24,7 +24,7 @@ def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     products = lines.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("customer_id").alias("customers"),
-        pounds(F.sum(value_pence(F.col("price"), F.col("quantity")))).alias("total_value"),
+        pounds(F.sum(value_units(F.col("price"), F.col("quantity")))).alias("total_value"),
     )
     order = Window.orderBy(F.desc("lines"), "stock_code")
     share = F.sum("lines").over(order) / F.sum("lines").over(Window.partitionBy())

@@ -2,7 +2,7 @@
 
 Every job reads ``invoice_lines`` of a folder.  Most summaries see only
 complete lines (no missing field); repeats in the feed count each time, as the
-till exported them.  Money is summed in exact pence (see ``functions.money``).
+till exported them.  Money is summed exactly (see ``functions.money``).
 """
 
 from __future__ import annotations
@@ -234,7 +234,7 @@ def invoice_line_profile(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _complete(spark, folder).select(
         F.col("price").cast("double").alias("price"),
         F.col("quantity").cast("double").alias("quantity"),
-        pounds(F.col("value_pence")).alias("value"),
+        pounds(F.col("value_units")).alias("value"),
     )
     long = prepared.unpivot([], ["price", "quantity", "value"], "column", "x")
     return _profile_columns(S.profile(long, ["column"], "x"), "column")
@@ -319,7 +319,7 @@ def approx_line_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ``percentile_approx`` keeps a bounded quantile summary per group and
     returns observed values; accuracy 10,000 puts ranks within n / 10,000.
     """
-    q = F.percentile_approx(pounds(F.col("value_pence")), [0.5, 0.9, 0.99], 10_000)
+    q = F.percentile_approx(pounds(F.col("value_units")), [0.5, 0.9, 0.99], 10_000)
     return (
         _complete(spark, folder)
         .groupBy("country")

@@ -3,9 +3,9 @@
 Country-by-month spend is a stateful streaming aggregate: Spark keeps one
 state row per (country, month), a set bounded by the calendar and the country
 list, so no watermark is needed and lines arriving months late still land in
-their invoice month.  Each trigger's changed rows are written to a changelog
-folder named by the batch id (overwritten on replay, so writes are
-idempotent); the current table is the latest row per key.
+their invoice month.  Each trigger replaces the result table by a new version
+named by the batch id; a version counts once it is whole, so a stop in the middle
+leaves the one before, and a replayed batch writes the same version again.
 
 Daily sales need exact distinct counts, which streaming aggregates do not
 offer.  Each micro-batch instead adds its additive counters to a per-batch
@@ -19,25 +19,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import pounds, signed_value_pence
+from tillwise.functions.money import pounds, signed_value_units
 from tillwise.operators import retail as R
-from tillwise.session import path_exists
+from tillwise.session import list_names, path_exists, remove_folder
 from tillwise.streaming.feed import drain, read_feed
 
 
-def _write_changes(batch: DataFrame, batch_id: int, target: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{target}/changes/batch={batch_id:012d}")
-
-
 def run_country_month_spend(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Keep (country, month) line counts and line value current from the feed; return the current table."""
+    """Keep (country, month) line counts and line value current from the feed; return the current table.
+
+    ``target`` belongs to one ``checkpoint``.  Versions that this run wrote and replaced are removed, but for
+    the last one before the current, which a reader may still hold.
+    """
     lines = R.prepare_lines(R.complete_lines(read_feed(spark, landing, files_per_trigger)))
     totals = lines.groupBy("country", "month").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("value_pence").alias("value_pence")
+        F.count(F.lit(1)).alias("lines"), F.sum("value_units").alias("value_units")
     )
+    written: list[str] = []
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        path = f"{target}/version={batch_id:012d}"
+        batch.repartition(1).write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            remove_folder(spark, written.pop(0))
+
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_changes(batch, batch_id, target))
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -47,12 +56,12 @@ def run_country_month_spend(spark: SparkSession, landing: str, target: str, chec
 
 
 def current_country_month_spend(spark: SparkSession, target: str) -> DataFrame:
-    schema = "country string, month string, lines bigint, value_pence bigint, batch string"
-    if not path_exists(spark, f"{target}/changes"):
+    """The newest whole version of the result table."""
+    whole = [v for v in list_names(spark, target) if path_exists(spark, f"{target}/{v}/_SUCCESS")]
+    if not whole:
         return spark.createDataFrame([], "country string, month string, lines bigint, total_value double")
-    changes = spark.read.schema(schema).parquet(f"{target}/changes")
-    latest = changes.groupBy("country", "month").agg(F.max_by(F.struct("lines", "value_pence"), "batch").alias("v"))
-    return latest.select("country", "month", F.col("v.lines").alias("lines"), pounds(F.col("v.value_pence")).alias("total_value"))
+    totals = spark.read.schema("country string, month string, lines bigint, value_units bigint").parquet(f"{target}/{max(whole)}")
+    return totals.select("country", "month", "lines", pounds(F.col("value_units")).alias("total_value"))
 
 
 def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
@@ -60,7 +69,7 @@ def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: s
     counters = lines.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("invoice").startswith("C"), True)).alias("cancelled_lines"),
-        F.sum(signed_value_pence(F.col("price"), F.col("quantity"))).alias("net_pence"),
+        F.sum(signed_value_units(F.col("price"), F.col("quantity"))).alias("net_units"),
     )
     counters.write.mode("overwrite").parquet(f"{target}/counters/batch={batch_id:012d}")
     for name, column in (("invoices", "invoice"), ("customers", "customer_id")):
@@ -98,10 +107,10 @@ def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
     if not path_exists(spark, f"{target}/counters"):
         return spark.createDataFrame([], empty)
     counters = (
-        spark.read.schema("day date, lines bigint, cancelled_lines bigint, net_pence bigint, batch string")
+        spark.read.schema("day date, lines bigint, cancelled_lines bigint, net_units bigint, batch string")
         .parquet(f"{target}/counters")
         .groupBy("day")
-        .agg(F.sum("lines").alias("lines"), F.sum("cancelled_lines").alias("cancelled_lines"), F.sum("net_pence").alias("net_pence"))
+        .agg(F.sum("lines").alias("lines"), F.sum("cancelled_lines").alias("cancelled_lines"), F.sum("net_units").alias("net_units"))
     )
     result = counters
     for name in ("invoices", "customers"):
@@ -116,6 +125,6 @@ def current_daily_sales(spark: SparkSession, target: str) -> DataFrame:
         F.col("lines").cast("long"),
         F.coalesce(F.col("invoices"), F.lit(0)).cast("long").alias("invoices"),
         F.col("cancelled_lines").cast("long"),
-        pounds(F.col("net_pence")).alias("net_value"),
+        pounds(F.col("net_units")).alias("net_value"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
     )
