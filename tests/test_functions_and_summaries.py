@@ -106,7 +106,7 @@ def test_observed_bounds_widen_constant_column(spark):
 
 def test_profile_matches_numpy_with_ties_nulls_and_singletons(spark):
     rng = np.random.default_rng(3)
-    data = {"a": list(rng.integers(0, 5, size=101).astype(float)), "b": [7.0], "c": list(rng.normal(size=40))}
+    data = {"a": list(rng.integers(0, 5, size=101).astype(float)), "b": [7.0], "c": list(rng.normal(size=400))}
     rows = [(g, float(v)) for g, vs in data.items() for v in vs] + [("a", None), ("b", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r["g"]: r for r in S.profile(df, ["g"], "x").collect()}

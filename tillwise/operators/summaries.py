@@ -2,7 +2,7 @@
 
 All work runs on Spark.  Exact quantiles never gather a group's rows: values
 are first counted per (group, value) with a map-side partial aggregate, and the
-ranks come from a running sum over those distinct values.
+ranks come from running sums over ranges of those distinct values, many to a group.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.session import run_folder
+
 QUARTILES = (0.25, 0.5, 0.75)
+#: Ranges that a group's distinct values are cut into; each is ranked on its own.
+VALUE_RANGES = 32
 
 
 def value_counts(long_df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -21,19 +25,39 @@ def value_counts(long_df: DataFrame, groups: Sequence[str], value: str) -> DataF
     return long_df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to shared storage and read it back; unlike a checkpoint, this computes it only once."""
+    path = run_folder(df.sparkSession, "summaries")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles at 0-based position p x (count - 1), per group.
 
     ``counts`` holds one row per distinct (group, value) with its multiplicity
     ``n``.  A running sum in value order gives each distinct value its rank
-    interval; the value at a rank is the one whose interval holds it.
+    interval; the value at a rank is the one whose interval holds it.  Approximate
+    quantiles of the distinct values cut each group into ``VALUE_RANGES`` ranges of similar size.  The
+    running sum of the ranges' totals tells where each one starts, so no task sorts a whole group.  Where the
+    cuts fall doesn't change the result, but all uses must see the same ones, so they are written first.
     """
-    ordered = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
+    shares = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    cuts = _written(counts.groupBy(*groups).agg(F.percentile_approx(value, shares).alias("_cuts")))
+    place = F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    ranged = counts.join(cuts, list(groups)).withColumn("_range", place).drop("_cuts")
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy(*groups, "_range")
+        .agg(F.sum("n").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .withColumn("total", F.sum("_n").over(Window.partitionBy(*groups)))
+    )
+    ordered = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        counts.withColumn("rank_end", F.sum("n").over(ordered))
+        ranged.join(starts.drop("_n"), [*groups, "_range"])
+        .withColumn("rank_end", F.col("_before") + F.sum("n").over(ordered))
         .withColumn("rank_start", F.col("rank_end") - F.col("n"))
-        .withColumn("total", F.sum("n").over(whole))
     )
     aggs = []
     for i, p in enumerate(probs):
@@ -54,11 +78,11 @@ def profile(long_df: DataFrame, groups: Sequence[str], value: str, probs: Sequen
     """count, mean, std (n - 1), min, quantiles ``q0..`` and max of ``value`` per group.
 
     One pass over the rows builds the distinct-value counts; every statistic
-    is then computed from that (much smaller) table; its shuffle is planned
-    once and reused by the three branches.  Groups whose values are
+    is then computed from that (much smaller) table, which is written once
+    for its several uses.  Groups whose values are
     all NULL are absent; callers that must list them join from their key list.
     """
-    counts = value_counts(long_df, groups, value)
+    counts = _written(value_counts(long_df, groups, value))
     v, n = F.col(value).cast("double"), F.col("n")
     moments = counts.groupBy(*groups).agg(
         F.sum(n).alias("count"),
