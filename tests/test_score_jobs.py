@@ -36,3 +36,12 @@ def test_wide_scores_cover_every_row(spark, job):
     assert sorted(rows["id"]) == sorted(ids) and rows["score"].notna().all()
     if job not in ("lasso_scores", "bayesian_ridge_scores"):
         assert rows["score"].isin([0, 1]).all()
+
+
+def test_every_classifier_beats_the_baseline(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    rows = survival_models.survival_classifier_comparison(spark, folder).toPandas().set_index("model")
+    assert sorted(rows.index) == ["baseline", "boosted_trees", "linear", "network"]
+    assert (rows["rows"] == spark.read.parquet(f"{folder}/passengers_eval.parquet").count()).all()
+    models, baseline = rows.drop("baseline"), rows.loc["baseline"]
+    assert (models["accuracy"] >= baseline["accuracy"] + 0.08).all() and (models["log_loss"] < baseline["log_loss"]).all()
