@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm import decontamination, language, lines, mixing, passages, secrets, sharding, simhash, url_rules, vector_search
+from tillwise.llm.winnowing import FACTOR, chained
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, cell string"
 
@@ -76,6 +77,18 @@ def test_repeated_passages_match_all_windows(spark, window):
     assert passages.remove_repeated_passages(empty(spark)).count() == 0
 
 
+def test_passages_around_a_frequent_phrase_are_told_apart(spark):
+    # Made-up texts of one phrase and a last word each, chosen so that half of their hashes' bits agree in pairs.
+    phrase, words = prose(8, 34), [f"w{i}" for i in range(300_000)]
+    before = chained(passages.word_hashes(phrase), 34) * FACTOR
+    half = (before + passages.word_hashes(" ".join(words))) >> np.uint64(32)
+    _, group, size = np.unique(half, return_inverse=True, return_counts=True)
+    alike = np.flatnonzero(size[group] > 1)
+    assert len(alike) > 1
+    docs = spark.createDataFrame([(int(i), f"{phrase} {words[i]}") for i in alike], "doc_id long, text string")
+    assert {r["n_removed"] for r in passages.remove_repeated_passages(docs).collect()} == {0}
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     rows = {r["doc_id"]: r for r in lines.remove_repeated_lines(odd_documents(spark)).collect()}
     assert rows[11]["n_removed"] == 0

@@ -64,7 +64,8 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
     """Runs of windows around a repeated minimum.
 
     ``context`` identifies all words of the run, ``start`` is its first window and ``windows``
-    holds 32 bits of each window's hash; beside the 64-bit ``minimum`` that tells windows apart.
+    holds each window's whole hash: many different windows share a minimum around a frequent
+    phrase, so the minimum doesn't help to tell those apart.
     ``loops`` says whether the document repeats a window itself.
     """
     low, high = np.uint64((1 << FILTER_BITS) - 1), np.uint64(63)
@@ -94,13 +95,12 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
                 if rows[0]:
                     context, minimum, _, start, sizes, inner, loops = (np.concatenate(r) if i != 2 else None for i, r in enumerate(rows))
                     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                    short = pa.array((inner >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     columns = [context.view(np.int64), minimum.view(np.int64), pa.concat_arrays(rows[2]), start.astype(np.int32)]
                     arrays = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns]
-                    arrays += [pa.ListArray.from_arrays(offsets, short), pa.array(loops)]
+                    arrays += [pa.ListArray.from_arrays(offsets, pa.array(inner.view(np.int64))), pa.array(loops)]
                     yield pa.RecordBatch.from_arrays(arrays, ["context", "minimum", "doc_id", "start", "windows", "loops"])
 
-    schema = "context long, minimum long, doc_id long, start int, windows array<int>, loops boolean"
+    schema = "context long, minimum long, doc_id long, start int, windows array<long>, loops boolean"
     return docs.select("doc_id", "text").mapInArrow(found, schema)
 
 
