@@ -97,6 +97,14 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert lines.remove_repeated_lines(empty(spark)).count() == 0
 
 
+def test_short_texts_and_long_lines_count_as_runs(spark):
+    long, half = prose(50, 12), prose(51, 30)[:20]
+    texts = ["tiny", "tiny", "a\nb", " a\nb ", f"c\n{long}\nd", f"e\n{long}\nf", f"g\n{half}\n{half}!\nh", f"i\n{half}\n{half}!\nj", "k\na\nl", " \n", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(docs).collect()}
+    assert kept == dict(enumerate(texts)) | {1: "", 3: "", 5: "e\nf", 7: "i\nj"}
+
+
 def test_benchmark_passages_are_found_within_the_edit_budget(spark):
     item = prose(20, 50, "ijklmnop")
     edited = item.upper().replace("I", "Y", 3)

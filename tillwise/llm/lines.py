@@ -10,52 +10,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import stored, table
-from tillwise.llm.winnowing import chained, mixed, runs_of_minima
+from tillwise.llm.winnowing import chained, mixed
 
 RUN_LINES = 3
+#: Characters from which on fewer lines count as a run too, even one.
+RUN_CHARS = 30
+
+
+def runs_to_compare(text: str | None, run: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Smallest line hash, hash of all lines, first line and number of lines of a text's runs, by length.
+
+    Runs of long lines alone are left out, since each of their lines is a run itself.
+    """
+    import xxhash
+
+    lines = [x.strip() for x in (text or "").split("\n")]
+    hashes = np.array([xxhash.xxh64_intdigest(x.encode("utf-8")) for x in lines], np.uint64)
+    chars = np.array([len(x) for x in lines])
+    sums, short = np.append(0, np.cumsum(chars)), np.append(0, np.cumsum(chars < RUN_CHARS))
+    least, found = mixed(hashes), []
+    for size in range(1, min(run, len(lines)) + 1):
+        if size > 1:
+            least = np.minimum(least[:-1], mixed(hashes[size - 1 :]))
+        if size == run:
+            wanted = np.ones(len(least), bool)
+        elif size == len(lines):
+            wanted = sums[size:] > 0
+        else:
+            wanted = (sums[size:] - sums[:-size] >= RUN_CHARS) & (chars[: len(least)] > 0) & (chars[size - 1 :] > 0)
+        if size > 1:
+            wanted &= short[size:] > short[:-size]
+        start = np.flatnonzero(wanted)
+        found.append((least[start], mixed(chained(hashes, size))[start], start, np.full(len(start), size)))
+    return found
 
 
 def line_windows(docs: DataFrame, run: int) -> DataFrame:
-    """Every ``run`` consecutive lines, by the smallest line hash among them.
+    """All runs of lines to compare: ``run`` lines, fewer with enough characters, and whole shorter texts.
 
-    ``fingerprint`` is that minimum, ``start`` the first line's number, and ``window`` a hash of
-    all the lines, reached from the fingerprint's line by extending it to both sides.
+    ``fingerprint`` is the smallest line hash, ``window`` a hash of all the lines, ``start`` the
+    first line's number and ``size`` the number of lines.
     """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import xxhash
-
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.iloc[at : at + 512]
-                least, windows, sizes = [], [], []
-                for text in part["text"]:
-                    lines = (text or "").split("\n")
-                    hashes = np.array([xxhash.xxh64_intdigest(x.strip().encode("utf-8")) for x in lines], np.uint64)
-                    windows.append(mixed(chained(hashes, run)))
-                    starts, values = runs_of_minima(mixed(hashes), run)
-                    least.append(np.repeat(values, np.diff(np.append(starts, len(windows[-1])))))
-                    sizes.append(len(windows[-1]))
+                runs = [runs_to_compare(text, run) for text in part["text"]]
+                least, windows, starts, sizes = (np.concatenate(column) for column in zip(*(r for own in runs for r in own)))
                 yield pd.DataFrame(
                     {
-                        "fingerprint": np.concatenate(least).view(np.int64),
-                        "window": np.concatenate(windows).view(np.int64),
-                        "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
-                        "start": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+                        "fingerprint": least.view(np.int64),
+                        "window": windows.view(np.int64),
+                        "doc_id": np.repeat(part["doc_id"].to_numpy(), [sum(len(r[0]) for r in own) for own in runs]),
+                        "start": starts.astype(np.int32),
+                        "size": sizes.astype(np.int32),
                     }
                 )
 
     usable = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return usable.mapInPandas(found, "fingerprint long, window long, doc_id long, start int")
+    return usable.mapInPandas(found, "fingerprint long, window long, doc_id long, start int, size int")
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
-    """Delete runs of at least ``run`` lines that already occurred at an earlier place.
+    """Delete runs of lines that already occurred at an earlier place.
+
+    A run has at least ``run`` lines or ``RUN_CHARS`` characters; a text with less is one run as a
+    whole, compared with other such texts.  Shorter repeats between other lines stay.
 
     Reads ``doc_id`` (long) and ``text``; places are ordered by doc_id, then line number, so the first
-    occurrence stays.  Lines are compared without the white space around them.  Windows of
-    ``run`` lines select their smallest line hash as fingerprint; equal windows meet by it, and a
-    longer run is the union of its windows.  Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text``, the kept lines.
+    occurrence stays.  Lines are compared without the white space around them.  A run of more than
+    ``run`` lines is the union of its windows.  Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text``, the kept lines.
     A null text stays null and has no lines.  Of rows with the same doc_id none is
     earlier than the other; rows without a doc_id are returned unchanged.
     """
@@ -65,14 +90,15 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     )
     first = stored(first.where("n > 1").drop("n"), "lines")
     later = places.join(first, ["fingerprint", "window"]).where(F.struct("doc_id", "start") > F.col("first"))
-    later = later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    later = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    later = later.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.size").alias("sizes"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch["text"], batch["starts"]):
+            for text, starts, sizes in zip(batch["text"], batch["starts"], batch["sizes"]):
                 lines = [] if text is None else text.split("\n")
-                gone = set() if starts is None else {s + i for s in starts for i in range(run)}
+                gone = set() if starts is None else {s + i for s, n in zip(starts, sizes) for i in range(n)}
                 kept = [x for i, x in enumerate(lines) if i not in gone]
                 rows.append((len(lines), len(lines) - len(kept), None if text is None else "\n".join(kept)))
             out = pd.DataFrame(rows, columns=["n_lines", "n_removed", "text"])
@@ -84,5 +110,5 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three or more lines that an earlier place already holds."""
+    """Every document without the runs of lines that an earlier place already holds."""
     return remove_repeated_lines(table(spark, folder, "documents"))
