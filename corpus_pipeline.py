@@ -10,7 +10,7 @@ from tillwise.llm.decontamination import without_benchmark
 from tillwise.llm.language import fit_languages, language_of
 from tillwise.llm.mixing import mix_sources, source_plan, word_sizes
 from tillwise.llm.sharding import assign_shards, text_size
-from tillwise.llm.simhash import near_duplicates
+from tillwise.llm.simhash import one_of_each_group
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -23,9 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates, once; rows without an id take part."""
+    return one_of_each_group(docs.select(*COLUMNS))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

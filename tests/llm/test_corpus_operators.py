@@ -52,6 +52,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_one_of_each_group_needs_no_ids(spark):
+    import corpus_pipeline
+
+    one, two, three, big = prose(60, 80), prose(61, 80), prose(62, 80), 2**60 + 1
+    texts = [(None, one), (None, one), (None, two), (7, two), (7, three), (7, three), (big, prose(63, 80)), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, None, None, None, "clash", "clash") for i, t in texts], SCHEMA).coalesce(1)
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    rows = Counter((r["doc_id"], r["text"] or "") for r in kept.collect())
+    assert rows == Counter([(None, one), (7, two), (7, three), (big, prose(63, 80)), (None, "")])
+
+
 def test_large_cells_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL_ROWS", 3)
     rows = [((1 << i) | (1 << j), 64 * i + j) for i in range(8) for j in range(i)]

@@ -152,6 +152,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(stored(named, "simhash"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one row of each group of near duplicates: the smallest doc_id, rows without one last.
+
+    Groups are made of fingerprints alone, so neither rows without a doc_id nor different texts
+    that share one are lost.  Returns the columns of ``docs``.
+    """
+    text = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))
+    row = F.md5(text.cast("binary"))
+
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([text_fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    prints = docs.select("doc_id", row.alias("row"), fingerprint("text").alias("fingerprint"))
+    distinct = prints.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    distinct = stored(distinct, "simhash")
+    tree = components(fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    kept = distinct.join(tree, distinct["fingerprint"] == tree["node"], "left").groupBy(group).agg(F.min("first").alias("first"))
+    kept = stored(kept.select(F.col("first.row").alias("row")), "simhash")
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint as 16 hex digits and its near-duplicate group."""
     groups = near_duplicates(table(spark, folder, "documents"))
