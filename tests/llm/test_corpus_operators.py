@@ -144,6 +144,12 @@ def test_languages_are_told_apart_and_strange_text_is_rejected(spark):
     assert {r["f"]["lang"] for r in unlabelled.collect()} == {"und"}
 
 
+def test_small_shares_of_many_texts_are_not_empty(spark):
+    docs = spark.range(12_000_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), F.lit("aa").alias("lang"))
+    drawn = {r["part"]: r["count"] for r in language.labelled_sample(docs, 40).groupBy("part").count().collect()}
+    assert 20 <= drawn["fit"] <= 70 and 2 <= drawn["calibrate"] <= 25
+
+
 def test_probabilities_after_a_context_sum_to_one():
     grams = np.array([[0, 0, 0, 1, 2], [0, 0, 0, 1, 3], [0, 0, 1, 2, 3], [0, 1, 2, 3, 1]])
     model = language.KneserNey(grams, np.array([3.0, 1.0, 2.0, 1.0]))

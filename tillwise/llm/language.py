@@ -23,7 +23,6 @@ HELD_OUT_PARTS = 5
 #: Nats per symbol by which a text in two known languages may exceed the usual cross-entropy; never rejected.
 MIXED_ABOVE = 1.2
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-DRAWS = 1_000_000
 
 
 def letter_bits() -> np.ndarray:
@@ -186,14 +185,14 @@ def merged(models: dict[str, KneserNey], grams: np.ndarray) -> LanguageModels:
 def labelled_sample(docs: DataFrame, sample_chars: int) -> DataFrame:
     """``lang``, ``text`` and ``part`` (fit or calibrate) of a bounded random sample per language.
 
-    Documents are drawn by a hash of doc_id; one row per language tells the share.  One longer than a tenth of ``sample_chars``
+    Documents are drawn by all 64 bits of a hash of doc_id, so that small shares of large corpora aren't empty; one row per language tells the share.  One longer than a tenth of ``sample_chars``
     isn't used for fitting, since it would outweigh the others.
     """
     usable = docs.where(
         F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, max(1, sample_chars // 10))
     )
     sizes = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(DRAWS)) / F.lit(DRAWS)
+    draw = F.xxhash64("doc_id", F.lit("language")).cast("double") / F.lit(2.0**64) + 0.5
     fit = draw < F.least(F.lit(0.8), F.lit(sample_chars) / F.col("chars"))
     calibrate = draw >= 1 - F.least(F.lit(0.2), F.lit(sample_chars / 4) / F.col("chars"))
     part = F.when(fit, "fit").when(calibrate, "calibrate")
