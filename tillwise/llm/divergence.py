@@ -17,8 +17,8 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCS = 10
 TOP_TERMS = 10
 #: Text counted at a time inside a task, and terms times sources of one matrix.
-BLOCK_BYTES = 1 << 24
-MATRIX_CELLS = 1 << 20
+BLOCK_BYTES = 1 << 23
+MATRIX_CELLS = 1 << 18
 
 
 def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -80,15 +80,15 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def compared(terms: pa.Table, sources: pa.Table) -> pa.Table:
     """Divergences within one shard of a language's terms: each pair of sources, and the leading terms of each source."""
     names, total = np.array(sources["source"].to_pylist(), object), sources["total"].to_numpy()
-    number = {name: i for i, name in enumerate(names)}
-    vocabulary = sorted(set(terms["term"].to_pylist()))
-    place = {term: i for i, term in enumerate(vocabulary)}
+    term = terms["term"].combine_chunks().dictionary_encode()
+    by_bytes = pc.sort_indices(term.dictionary).to_numpy()
+    vocabulary, place = term.dictionary.take(by_bytes), np.argsort(by_bytes)
     counts = np.zeros((len(names), len(vocabulary)), np.int64)
-    row = [number[s] for s in terms["source"].to_pylist()]
-    counts[row, [place[t] for t in terms["term"].to_pylist()]] = terms["n"].to_numpy()
+    row = pc.index_in(terms["source"].combine_chunks(), sources["source"].combine_chunks()).to_numpy()
+    counts[row, place[term.indices.to_numpy()]] = terms["n"].to_numpy()
 
     pairs, best = np.zeros((len(names), len(names)), np.int64), []
-    if vocabulary:
+    if len(vocabulary):
         spare = 2 * sources["kept_terms"][0].as_py()
         p = 1 + billionths(counts + 2, total[:, None] + spare)
         q = 1 + billionths(counts.sum(axis=0) + 2, total.sum() + spare)
@@ -97,7 +97,7 @@ def compared(terms: pa.Table, sources: pa.Table) -> pa.Table:
             value = distance(p[i], q)
             over = np.flatnonzero((counts[i] > 0) & (p[i] > q))
             over = over[np.argsort(-value[over], kind="stable")][:TOP_TERMS]
-            best += [(names[i], "term", vocabulary[t], int(value[t])) for t in over]
+            best += [(names[i], "term", vocabulary[int(t)].as_py(), int(value[t])) for t in over]
         pairs = np.maximum(pairs, pairs.T)
     one, other = np.nonzero(~np.eye(len(names), dtype=bool))
     out = [*best, *zip(names[one], ["pair"] * len(one), names[other], pairs[one, other].tolist())]
