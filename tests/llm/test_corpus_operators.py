@@ -88,6 +88,40 @@ def test_repeated_passages_match_all_windows(spark, window):
     assert passages.remove_repeated_passages(empty(spark)).count() == 0
 
 
+def shared_ids(spark):
+    """Different texts under one id, rows without an id and an id beyond 2**53, all with common passages and lines."""
+    big, shared = 2**60 + 1, "\n".join(prose(70 + i, 20) for i in range(4))
+    texts = [(1, prose(75, 9) + "\n" + shared), (1, prose(76, 5) + "\n" + prose(77, 60)), (None, shared + "\n" + prose(78, 7)), (None, prose(79, 50)), (big, prose(80, 8) + "\n" + shared), (big, prose(81, 40))]
+    return texts, spark.createDataFrame(texts, "doc_id long, text string")
+
+
+def test_repeats_are_removed_from_the_right_text_of_an_id(spark):
+    texts, docs = shared_ids(spark)
+    own = [x.split("\n") for _, x in texts]
+    kept = {(texts[0][0], own[0][0]), texts[1], (None, own[2][4]), texts[3], (texts[4][0], own[4][0]), texts[5]}
+    got = {(r["doc_id"], r["text"]) for r in passages.remove_repeated_passages(docs).collect()}
+    assert got == {(i, " ".join(x.split())) for i, x in kept}
+    # Rows without an id come first, so they keep the lines.
+    got = {(r["doc_id"], r["text"]) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got == kept - {(None, own[2][4])} | {texts[2]}
+
+
+def test_mix_keeps_texts_whole(spark):
+    rows = [(i % 7 or None, f"  def f{i}():\n\tif x:\n" + prose(100 + i, 150 + i).replace("a", "\n    ") + " \n", "en", f"s{i % 2}", None, "", "") for i in range(30)]
+    rows += [(2**60 + 1, "one\u00a0é\u2028two \n", "en", "s0", None, "", ""), (9, " \n", "en", "s0", None, "", ""), rows[0]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = mixing.source_plan(mixing.word_sizes(docs))
+    parts = mixing.mix_sources(docs, plan, ["lang"], shards=3)
+    texts = Counter((r[0], r[1]) for r in rows if r[1].strip())
+    joined = Counter((r["doc_id"], r["text"]) for r in mixing.rejoined(parts, ["lang"]).collect())
+    # Source s1 is drawn more than once, so each of its texts comes whole at least once.
+    assert all(joined[t] >= n for t, n in texts.items() if f"{t[1]}".startswith("  def") and int(t[1].split("(")[0][7:]) % 2)
+    assert all(any(i == j and piece in text for j, text in texts) for i, piece in joined)
+    taken = mixing.words_taken(docs).collect()
+    assert len(taken) == len(rows) and all(r["taken"] <= 3 * r["size"] for r in taken)
+    assert sum(r["taken"] for r in taken) == parts.agg(F.sum("words")).first()[0]
+
+
 def test_passages_around_a_frequent_phrase_are_told_apart(spark):
     # Made-up texts of one phrase and a last word each, chosen so that half of their hashes' bits agree in pairs.
     phrase, words = prose(8, 34), [f"w{i}" for i in range(300_000)]
@@ -123,6 +157,9 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "tiny"), (1, item)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
     assert found == {(16, 1), (17, 1)}
+    excerpts = [prose(200 + i, 60) + item[i : i + 109] + prose(300 + i, 60) for i in range(0, len(item) - 109, 7)]
+    short = spark.createDataFrame(list(enumerate([*excerpts, prose(24, 60) + item[:60] + prose(25, 60)])), "doc_id long, text string")
+    assert decontamination.benchmark_matches(short, benchmark).select("doc_id").distinct().count() == len(excerpts) > 5
     kept = decontamination.without_benchmark(docs, benchmark)
     assert kept.count() == docs.count() - 2 and kept.columns == docs.columns
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
@@ -234,6 +271,9 @@ def test_top_products_match_all_products(spark):
         best = sorted((-int(usable[i] @ usable[q]), i) for i in usable if i != q)[:5]
         want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert {tuple(r) for r in vector_search.top_products(vectors, F.col("vec_id") % 50 == 0).collect()} == want
+    repeated = vectors.unionByName(vectors.where("vec_id = 50"))
+    answer = vector_search.top_products(repeated, F.col("vec_id") == 50).collect()
+    assert {tuple(r) for r in answer} == {r for r in want if r[0] == 50} and len(answer) == 5
     assert vector_search.top_products(vectors.limit(0), F.lit(True)).count() == 0
 
 

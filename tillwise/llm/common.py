@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.session import run_folder
 
@@ -29,6 +30,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def through_pandas(name: str) -> Column:
+    """An id as text, because pandas turns whole numbers beside nulls into floats and rounds large ones."""
+    return F.col(name).cast("string").alias(name)
+
+
 def whole_runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Regroup batches sorted by ``key`` so that no run of equal keys is cut in two."""
     held: list[pd.DataFrame] = []

@@ -13,8 +13,10 @@ from tillwise.llm.common import table
 from tillwise.llm.winnowing import chained, mixed
 
 GRAM = 12
-#: Items are searched in passages of this many characters, every half passage.
+#: Items are searched in passages of this many characters, one every ``STEP``.  So any verbatim
+#: excerpt of PASSAGE + STEP - 1 characters holds a whole passage and is found.
 PASSAGE = 100
+STEP = 10
 #: Edits allowed per character of a passage.
 EDIT_RATE = 0.05
 #: Characters of benchmark text that one scan searches for; more items take more scans.
@@ -33,26 +35,38 @@ def edit_budget(length: int) -> int:
 
 
 class PassageIndex:
-    """Sorted gram hashes of lower-cased benchmark passages, each with its passage and offset."""
+    """Sorted gram hashes of lower-cased benchmark items, each with its offset and the passages that hold it."""
 
     def __init__(self, items: pd.DataFrame):
-        self.items, self.codes = [], []
+        empty = np.zeros(0, np.int64)
+        texts, keys, offset, first, covering, base, length, self.items = [np.zeros(0, np.uint32)], [empty.view(np.uint64)], [empty], [empty], [empty], [empty], [empty], []
+        at = 0
         for item, text in zip(items["item_id"], items["text"]):
             codes = code_points((text or "").lower())
-            last = len(codes) - PASSAGE
-            starts = [0] if last <= 0 else sorted({*range(0, last, PASSAGE // 2), last})
-            if len(codes) >= GRAM:
-                self.items += [item] * len(starts)
-                self.codes += [codes[s : s + PASSAGE] for s in starts]
-        self.length = np.array([len(c) for c in self.codes], np.int64)
+            if len(codes) < GRAM:
+                continue
+            last = max(0, len(codes) - PASSAGE)
+            starts = np.unique(np.append(np.arange(0, last, STEP), last))
+            grams = mixed(chained(codes.astype(np.uint64), GRAM))
+            place = np.arange(len(grams))
+            low = np.searchsorted(starts, place + GRAM - min(PASSAGE, len(codes)), "left")
+            texts.append(codes)
+            keys.append(grams)
+            offset.append(at + place)
+            first.append(len(self.items) + low)
+            covering.append(np.searchsorted(starts, place, "right") - low)
+            base.append(at + starts)
+            length.append(np.full(len(starts), min(PASSAGE, len(codes))))
+            self.items += [item] * len(starts)
+            at += len(codes)
+        self.text, self.base, self.length = np.concatenate([*texts, np.zeros(PASSAGE, np.uint32)]), np.concatenate(base), np.concatenate(length)
         self.budget = np.array([edit_budget(n) for n in self.length], np.int64)
         self.needed = self.length - GRAM + 1 - GRAM * self.budget
-        grams = [mixed(chained(c.astype(np.uint64), GRAM)) for c in self.codes]
-        keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
+        keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)[order]
+        self.keys, self.offset = keys[order], np.concatenate(offset)[order]
+        #: The passages that hold a gram: the first one and how many.
+        self.first, self.covering = np.concatenate(first)[order], np.concatenate(covering)[order]
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - TABLE_BITS)] = True
 
@@ -77,8 +91,9 @@ class PassageIndex:
         low, high = np.searchsorted(self.keys, grams[hits], "left"), np.searchsorted(self.keys, grams[hits], "right")
         many = high - low
         entry = np.repeat(high - np.cumsum(many), many) + np.arange(many.sum())
-        passage = self.passage[entry]
-        diagonal = np.repeat(hits, many) - self.offset[entry] + PASSAGE
+        hits, many = np.repeat(hits, many), self.covering[entry]
+        passage = np.repeat(self.first[entry] + many - np.cumsum(many), many) + np.arange(many.sum())
+        diagonal = np.repeat(hits - self.offset[entry], many) + self.base[passage] + PASSAGE
         width = self.budget[passage] + 1
         band = np.concatenate([diagonal // width, diagonal // width - 1])
         passage = np.concatenate([passage, passage])
@@ -93,9 +108,7 @@ class PassageIndex:
         width = 2 * (int(self.budget.max(initial=0)) + 1)
         pad = width + PASSAGE
         text = np.concatenate([np.zeros(pad, np.uint32), codes, np.zeros(2 * pad, np.uint32)])
-        wanted = np.zeros((len(passage), PASSAGE), np.uint32)
-        for row, p in enumerate(passage):
-            wanted[row, : self.length[p]] = self.codes[p]
+        wanted = self.text[self.base[passage][:, None] + np.arange(PASSAGE)]
         across = np.arange(width)
         inside = across < 2 * (self.budget[passage][:, None] + 1)
         far = PASSAGE * 2

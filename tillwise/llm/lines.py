@@ -9,12 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.common import stored, table
+from tillwise.llm.common import stored, table, through_pandas
 from tillwise.llm.winnowing import chained, mixed
 
 RUN_LINES = 3
 #: Characters from which on fewer lines count as a run too, even one.
 RUN_CHARS = 30
+#: A line's place, in the order that makes one earlier than another.
+PLACE = ["doc_id", "text_key", "start"]
 
 
 def runs_to_compare(text: str | None, run: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,18 +60,21 @@ def line_windows(docs: DataFrame, run: int) -> DataFrame:
                 part = batch.iloc[at : at + 512]
                 runs = [runs_to_compare(text, run) for text in part["text"]]
                 least, windows, starts, sizes = (np.concatenate(column) for column in zip(*(r for own in runs for r in own)))
+                count = [sum(len(r[0]) for r in own) for own in runs]
                 yield pd.DataFrame(
                     {
                         "fingerprint": least.view(np.int64),
                         "window": windows.view(np.int64),
-                        "doc_id": np.repeat(part["doc_id"].to_numpy(), [sum(len(r[0]) for r in own) for own in runs]),
+                        "doc_id": np.repeat(part["doc_id"].to_numpy(), count),
+                        "text_key": np.repeat(part["text_key"].to_numpy(), count),
                         "start": starts.astype(np.int32),
                         "size": sizes.astype(np.int32),
                     }
                 )
 
-    usable = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return usable.mapInPandas(found, "fingerprint long, window long, doc_id long, start int, size int")
+    keyed = docs.select(through_pandas("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    places = keyed.mapInPandas(found, "fingerprint long, window long, doc_id string, text_key long, start int, size int")
+    return places.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
@@ -78,20 +83,20 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     A run has at least ``run`` lines or ``RUN_CHARS`` characters; a text with less is one run as a
     whole, compared with other such texts.  Shorter repeats between other lines stay.
 
-    Reads ``doc_id`` (long) and ``text``; places are ordered by doc_id, then line number, so the first
-    occurrence stays.  Lines are compared without the white space around them.  A run of more than
+    Reads ``doc_id`` (long) and ``text``; places are ordered by doc_id (null first), then a hash of the text,
+    then line number, and the first occurrence stays.  Lines are compared without the white space around them.  A run of more than
     ``run`` lines is the union of its windows.  Returns ``doc_id``, ``n_lines``, ``n_removed`` and ``text``, the kept lines.
-    A null text stays null and has no lines.  Of rows with the same doc_id none is
-    earlier than the other; rows without a doc_id are returned unchanged.
+    A null text stays null and has no lines.  Of rows with the same doc_id and text
+    none is earlier than the other.  Different texts may share a doc_id or have none.
     """
     places = stored(line_windows(docs, run), "lines")
     first = places.groupBy("fingerprint", "window").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("first")
     )
     first = stored(first.where("n > 1").drop("n"), "lines")
-    later = places.join(first, ["fingerprint", "window"]).where(F.struct("doc_id", "start") > F.col("first"))
-    later = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
-    later = later.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.size").alias("sizes"))
+    later = places.join(first, ["fingerprint", "window"]).where(F.struct(*PLACE) > F.col("first"))
+    later = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    later = later.select(F.col("doc_id").alias("id"), "text_key", F.col("runs.start").alias("starts"), F.col("runs.size").alias("sizes"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,8 +110,10 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    joined = docs.select("doc_id", "text").join(later, "doc_id", "left")
-    return joined.mapInPandas(cut, "doc_id long, n_lines long, n_removed long, text string")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    joined = docs.select("doc_id", "text").join(later, same, "left").select(through_pandas("doc_id"), "text", "starts", "sizes")
+    kept = joined.mapInPandas(cut, "doc_id string, n_lines long, n_removed long, text string")
+    return kept.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def best_of_chunk(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: n
             scores, places = np.concatenate([scores, rows[part] @ query]), np.concatenate([places, part])
             best = np.lexsort((ids[places], -scores))[:k]
             scores, places, at, take = scores[best], places[best], at + take, 2 * take
-        yield pd.DataFrame({"query_id": own[q], "vec_id": ids[places], "score": scores.astype(np.int64)})
+        yield pd.DataFrame({"query_id": own[q], "vec_id": ids[places], "score": scores.astype(np.int64), "number": q})
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -57,29 +57,31 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Reads ``vec_id`` (long) and ``vector`` (array of whole numbers).  Returns ``query_id``, ``rank``,
     ``vec_id`` and ``score``; ties go to the smaller vec_id.  Rows with a null id or vector, or with null
     components, take no part; shorter vectors count as filled up with zeros.  Queries are taken
-    in blocks of bounded size, each against all rows; a task returns its own k best for each.
+    in blocks of bounded size, each against all rows; a task returns its own k best for each.  Repeated
+    query rows are one query; rows that share an id but not a vector are queries of their own.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     vectors = vectors.where(usable).select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).dropDuplicates(["vec_id", "vector"])
     blocks = -(-queries.count() // QUERY_BLOCK)
-    schema = "query_id long, vec_id long, score long"
+    schema = "query_id long, vec_id long, score long, block int, number int"
     found = vectors.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
         asked, names = as_matrix(own["vector"]), own["vec_id"].to_numpy(np.int64)
 
-        def searched(batches: Iterator[pd.DataFrame], asked=asked, names=names) -> Iterator[pd.DataFrame]:
+        def searched(batches: Iterator[pd.DataFrame], asked=asked, names=names, block=block) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for at in range(0, len(batch), CHUNK_ROWS):
                     part = batch.iloc[at : at + CHUNK_ROWS]
                     rows = as_matrix(part["vector"], asked.shape[1])
                     wide = np.pad(asked, ((0, 0), (0, rows.shape[1] - asked.shape[1])))
                     pivots = wide[np.random.default_rng(0).permutation(len(wide))[:PIVOTS]]
-                    yield pd.concat(best_of_chunk(wide, names, rows, part["vec_id"].to_numpy(np.int64), pivots, k))
+                    best = pd.concat(best_of_chunk(wide, names, rows, part["vec_id"].to_numpy(np.int64), pivots, k))
+                    yield best.assign(block=block)
 
         found = found.unionByName(vectors.mapInPandas(searched, schema))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("block", "number").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
