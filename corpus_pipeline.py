@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import stored, table
 from tillwise.llm.decontamination import without_benchmark
 from tillwise.llm.language import fit_languages, language_of
-from tillwise.llm.mixing import mix_sources, source_plan, word_sizes
+from tillwise.llm.mixing import mix_sources, rejoined, source_plan, word_sizes
 from tillwise.llm.sharding import assign_shards, text_size
 from tillwise.llm.simhash import one_of_each_group
 
@@ -33,9 +33,13 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their target weights; each row is the part of a document in one output block."""
+    """Draw the sources to their target weights, in blocks of words.
+
+    A document that is drawn whole keeps its exact text, once for each time it is drawn; of others each
+    unbroken stretch of drawn blocks is a row.
+    """
     parts = mix_sources(docs, source_plan(word_sizes(docs)), keep=["lang"])
-    return parts.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return rejoined(parts, keep=["lang"]).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
