@@ -1,16 +1,20 @@
-"""A small feed-forward classifier trained by full-batch Adam on Spark.
+"""A small feed-forward classifier trained by Adam on Spark, on all rows at a time or on mini-batches.
 
 Spark ML's perceptron has no activation, penalty or Adam options, so the
-network is trained here: every update is one Spark job.  The training rows are
+network is trained here.  On all rows, every update is one Spark job.  The training rows are
 standardised once and cached per partition as numpy blocks (an RDD of
 matrices: per-partition iterative work is what RDDs are for, and it spares
 every step a row-to-Arrow conversion).  The current weights travel to the
 tasks inside the job's closure (a few thousand numbers); each task runs the
 forward and backward pass on its block and returns its loss and gradient sums;
-the sums are reduced (tree-shaped beyond ``TREE_REDUCE_ABOVE`` partitions), and
-the driver applies the penalties, the Adam step (Kingma and Ba, 2015) and the
+the sums are reduced, at most one vector per core reaching the driver, which
+applies the penalties, the Adam step (Kingma and Ba, 2015) and the
 max-norm cap (Srivastava et al., 2014).  Several variants share each pass.
 
+On mini-batches, every epoch is one Spark job: tasks work through their own batches,
+each starting from the same weights, and the weights they end with are averaged
+(McMahan et al., 2017).
+
 Network: inputs standardised with training statistics, hidden layers of ReLU
 units, one sigmoid output, binary cross-entropy.  Kernel penalties act on the
 hidden layers' weights (not biases); activity penalties on the hidden layers'
@@ -20,7 +24,7 @@ incoming weight vector to Euclidean norm at most ``max_norm`` after every update
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -32,6 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.models.partials import add_up, sum_partials
+
 
 @dataclass(frozen=True)
 class NetworkSpec:
@@ -166,6 +172,34 @@ def cap_norms(spec: NetworkSpec, weights: list[np.ndarray]) -> None:
         weights[i] *= np.minimum(1.0, spec.max_norm / np.maximum(norms, 1e-12))
 
 
+@dataclass
+class Adam:
+    """Adam's running means for one network's weights, and its rates."""
+
+    mean: list[np.ndarray]
+    square: list[np.ndarray]
+    steps: int = 0
+    rate: float = 0.001
+    beta_1: float = 0.9
+    beta_2: float = 0.999
+    epsilon: float = 1e-7
+
+    @classmethod
+    def start(cls, weights: list[np.ndarray], **rates: float) -> Adam:
+        return cls([np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], **rates)
+
+    def update(self, spec: NetworkSpec, weights: list[np.ndarray], grads: list[np.ndarray]) -> None:
+        """Change the weights by one step down the mean data gradients and the weight penalty's, then cap their norms."""
+        self.steps += 1
+        rate = self.rate * np.sqrt(1 - self.beta_2**self.steps) / (1 - self.beta_1**self.steps)
+        for j, (grad, penalty) in enumerate(zip(grads, kernel_penalty_gradients(spec, weights))):
+            g = grad + penalty
+            self.mean[j] = self.beta_1 * self.mean[j] + (1 - self.beta_1) * g
+            self.square[j] = self.beta_2 * self.square[j] + (1 - self.beta_2) * g * g
+            weights[j] = weights[j] - rate * self.mean[j] / (np.sqrt(self.square[j]) + self.epsilon)
+        cap_norms(spec, weights)
+
+
 def _flatten(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([a.ravel() for a in arrays])
 
@@ -184,12 +218,13 @@ BLOCK_ROWS = 16_384
 def _blocks(data: DataFrame, mean: np.ndarray, scale: np.ndarray):
     """Standardised (x, y) numpy blocks of at most ``BLOCK_ROWS`` rows, cached.
 
-    Training data held in fewer partitions than the cluster has cores is
-    spread over all of them once, so every step uses every core.
+    Rows that fill fewer blocks than the cluster has cores take a task for each block, since every step
+    pays for its tasks; more rows are spread over all cores at least.
     """
     cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
+    needed = min(cores, -(-data.count() // BLOCK_ROWS))
+    if needed < cores or data.rdd.getNumPartitions() < cores:
+        data = data.repartition(max(1, needed))
 
     def to_block(rows):
         while block := list(islice(rows, BLOCK_ROWS)):
@@ -211,7 +246,7 @@ def _gradient_sums(blocks, specs: list[NetworkSpec], weight_sets: list[list[np.n
             parts.append(_flatten(grads))
         return np.concatenate(parts)
 
-    return blocks.map(partial).treeReduce(np.add)
+    return add_up(blocks.map(partial), np.add)
 
 
 def standardisation(rows: DataFrame, features: str) -> tuple[np.ndarray, np.ndarray]:
@@ -232,9 +267,6 @@ def train_networks(
     steps: int = 200,
     learning_rate: float = 0.001,
     seed: int = 0,
-    beta_1: float = 0.9,
-    beta_2: float = 0.999,
-    epsilon: float = 1e-7,
 ) -> dict[str, NetworkModel]:
     """Train each spec by ``steps`` full-batch Adam updates; all specs share every pass over the rows."""
     data = rows.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
@@ -244,10 +276,9 @@ def train_networks(
     names = list(specs)
     spec_list = [specs[n] for n in names]
     weight_sets = [init_weights(d, spec, seed) for spec in spec_list]
-    adam_m = [[np.zeros_like(w) for w in ws] for ws in weight_sets]
-    adam_v = [[np.zeros_like(w) for w in ws] for ws in weight_sets]
+    adams = [Adam.start(ws, rate=learning_rate) for ws in weight_sets]
     histories: list[list[float]] = [[] for _ in names]
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         total = _gradient_sums(blocks, spec_list, weight_sets)
         n = total[0]
         pos = 1
@@ -257,16 +288,68 @@ def train_networks(
             loss, activity = total[pos], total[pos + 1]
             grads = _unflatten(total[pos + 2 : pos + 2 + size] / n, ws)
             pos += 2 + size
-            penalty_grads = kernel_penalty_gradients(spec, ws)
             histories[i].append(loss / n + activity / n + kernel_penalty(spec, ws))
-            lr_t = learning_rate * np.sqrt(1 - beta_2**step) / (1 - beta_1**step)
-            for j in range(len(ws)):
-                g = grads[j] + penalty_grads[j]
-                adam_m[i][j] = beta_1 * adam_m[i][j] + (1 - beta_1) * g
-                adam_v[i][j] = beta_2 * adam_v[i][j] + (1 - beta_2) * g * g
-                ws[j] = ws[j] - lr_t * adam_m[i][j] / (np.sqrt(adam_v[i][j]) + epsilon)
-            cap_norms(spec, ws)
+            adams[i].update(spec, ws, grads)
     blocks.unpersist()
     return {
         name: NetworkModel(spec_list[i], weight_sets[i], mean, scale, histories[i]) for i, name in enumerate(names)
     }
+
+
+#: A task trains on at least this many batches between two averages, so few rows take few tasks.
+LEAST_BATCHES = 256
+
+
+def train_on_batches(
+    batches: DataFrame,
+    specs: Mapping[str, NetworkSpec],
+    features: str = "features",
+    label: str = "label",
+    learning_rate: float = 0.001,
+    seed: int = 0,
+) -> list[tuple[int, int, dict[str, NetworkModel]]]:
+    """Train each spec on mini-batches; return (epoch, batches used, models after it) for every epoch.
+
+    ``batches`` has ``epoch``, ``batch``, ``position``, ``features`` and ``label``.  Every gradient comes from one
+    batch, and each batch is used once.  An epoch's batches are dealt to tasks by their number.  Weights and Adam's means
+    are averaged after each epoch, weighted by the batches behind them.
+    """
+    rows = batches.select("epoch", "batch", "position", F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    mean, scale = standardisation(rows, "x")
+    whole = rows.groupBy("epoch", "batch").agg(F.array_sort(F.collect_list(F.struct("position", "x", "y"))).alias("rows"))
+    whole = whole.select("epoch", "batch", F.col("rows.x").alias("x"), F.col("rows.y").alias("y")).cache()
+    counts = {r["epoch"]: r["count"] for r in whole.groupBy("epoch").count().orderBy("epoch").collect()}
+    states = {name: (ws := init_weights(len(mean), spec, seed), Adam.start(ws, rate=learning_rate)) for name, spec in specs.items()}
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    out = []
+    for epoch, count in counts.items():
+
+        def worked(parts: Iterator[pd.DataFrame], states=states) -> Iterator[pd.DataFrame]:
+            used = 0
+            for part in parts:
+                for x, y in zip(part["x"], part["y"]):
+                    x, y = (np.stack(x) - mean) / scale, np.asarray(y)
+                    for name, (weights, adam) in states.items():
+                        grads = batch_gradients(specs[name], weights, x, y)[2]
+                        adam.update(specs[name], weights, [g / len(y) for g in grads])
+                    used += 1
+            if used:
+                ends = [_flatten([*weights, *adam.mean, *adam.square]) for weights, adam in states.values()]
+                yield pd.DataFrame({"sums": [np.concatenate([[1.0, used], *(used * end for end in ends)])]})
+
+        tasks = max(1, min(cores, count // LEAST_BATCHES))
+        dealt = whole.where(F.col("epoch") == epoch).repartition(tasks, "batch").sortWithinPartitions("batch")
+        total = sum_partials(dealt.select("x", "y").mapInPandas(worked, "sums array<double>"), "sums")
+        averaged, at = total[2:] / total[1], 0
+        for name, (weights, adam) in states.items():
+            like = [*weights, *adam.mean, *adam.square]
+            size = sum(a.size for a in like)
+            new, n = _unflatten(averaged[at : at + size], like), len(weights)
+            cap_norms(specs[name], new[:n])
+            steps = adam.steps + round(total[1] / total[0])
+            states[name] = (new[:n], Adam(new[n : 2 * n], new[2 * n :], steps, learning_rate))
+            at += size
+        models = {name: NetworkModel(specs[name], [w.copy() for w in weights], mean, scale) for name, (weights, _) in states.items()}
+        out.append((epoch, count, models))
+    whole.unpersist()
+    return out

@@ -6,7 +6,10 @@ tree-shaped aggregate, so the driver receives a single vector whatever the numbe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -16,3 +19,11 @@ from pyspark.sql import functions as F
 def sum_partials(partial: DataFrame, column: str) -> np.ndarray:
     """Element-wise sum of the array column ``column`` over all rows of ``partial``."""
     return partial.select(Summarizer.sum(array_to_vector(F.col(column))).alias("s")).first()["s"].toArray()
+
+
+def add_up(sums: RDD, add: Callable):
+    """Reduce small sums to one without a shuffle: partitions are grouped into at most one task per core.
+
+    Iterative trainers call this at every step, where a further stage would take longer than the sums themselves.
+    """
+    return sums.coalesce(sums.context.defaultParallelism).reduce(add)

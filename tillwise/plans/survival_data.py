@@ -210,10 +210,14 @@ def passenger_distributions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- batches
 
 
+#: How training passengers are shuffled into mini-batches.
+BATCHES = {"seed": 123, "epochs": 3, "batch_size": 5}
+
+
 def passenger_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Three epochs of shuffled batches of five training passengers (seed 123)."""
     train = passengers(spark, folder, "train")
-    batches = shuffled_batches(train, "passenger_id", seed=123, epochs=3, batch_size=5, tie_break=train.columns)
+    batches = shuffled_batches(train, "passenger_id", **BATCHES, tie_break=train.columns)
     return batches.select("epoch", "batch", "position", "passenger_id", "survived")
 
 

@@ -16,9 +16,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.network import VARIANTS, train_networks
+from tillwise.models.network import VARIANTS, train_networks, train_on_batches
 from tillwise.operators.scoring import baseline_metrics, metrics, percent_text
-from tillwise.plans.survival_data import feature_vectors
+from tillwise.operators.splits import shuffled_batches
+from tillwise.plans.survival_data import BATCHES, feature_vectors
 from tillwise.session import run_folder
 
 TRAIN_STEPS = 200
@@ -169,6 +170,22 @@ def survival_network_regularisation(spark: SparkSession, folder: str) -> DataFra
     return spark.read.parquet(out)
 
 
+def survival_network_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All five network variants trained on shuffled batches of five; accuracy and log loss on the evaluation file by epoch."""
+    train, evaluation = _split(spark, folder)
+    # Rows with one passenger_id are copies, so these are the batches of ``passenger_batches``.
+    batches = shuffled_batches(train, "passenger_id", **BATCHES, tie_break=["passenger_id", "label"])
+    epochs = train_on_batches(batches, VARIANTS, learning_rate=LEARNING_RATE)
+    judged = [(name, epoch, used, model) for epoch, used, models in epochs for name, model in models.items()]
+    scored = evaluation.select("label", *[m.probability("features").alias(f"p{i}") for i, (*_, m) in enumerate(judged)])
+    named = [
+        F.struct(F.lit(name).alias("variant"), F.lit(epoch).cast("int").alias("epoch"), F.lit(used).cast("long").alias("batches"), F.col(f"p{i}").alias("p"))
+        for i, (name, epoch, used, _) in enumerate(judged)
+    ]
+    long = scored.select("label", F.inline(F.array(*named)))
+    return metrics(long, "label", "p", ["variant", "epoch", "batches"]).select("variant", "epoch", "batches", "accuracy", "log_loss")
+
+
 def survival_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each evaluation passenger's predicted survival percentage beside the actual outcome."""
     scored = mlp_scores(spark, folder)
