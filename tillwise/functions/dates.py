@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day/month/year hour:minute, one or two digits for day, month and hour.
-INVOICE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+# Day/month/year hour:minute; leading zeros are optional.
+INVOICE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}\z"
 
 
 def _parts(text: Column) -> list[Column]:

@@ -16,7 +16,7 @@ from tillwise.functions.dates import invoice_ts, month_key
 from tillwise.functions.money import line_value
 from tillwise.sources.tables import INVOICE_LINES_SCHEMA, table_path
 
-INVOICE_NUMBER_PATTERN = r"^[CA]?[0-9]+$"
+INVOICE_NUMBER_PATTERN = r"^[CA]?[0-9]+\z"
 
 TYPED_COLUMNS = [
     "invoice",
