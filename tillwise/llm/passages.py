@@ -18,8 +18,8 @@ WINDOW_WORDS = 35
 GRAM_WORDS = 8
 #: log2 of the bits of the filter of repeated minima: 8 MB, whatever the corpus holds.
 FILTER_BITS = 26
-#: A window's place.  Rows may share an id or lack one, so their text's hash helps to tell them apart.
-PLACE = ["doc_id", "text_key", "start"]
+#: A window's place.  Rows may share an id or lack one, so ``row`` is a hash of id and text.
+PLACE = ["row", "start"]
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -74,9 +74,9 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, keys = batch.column(0), batch.column(1), batch.column(2)
+            texts, keys = batch.column(0), batch.column(1)
             for at in range(0, batch.num_rows, 256):
-                rows = [[], [], [], [], [], [], [], []]
+                rows = [[], [], [], [], [], [], []]
                 for k in range(at, min(at + 256, batch.num_rows)):
                     hashes, starts, values = minima(texts[k].as_py(), window)
                     ends = np.append(starts[1:], len(hashes))
@@ -90,24 +90,23 @@ def repeated_contexts(docs: DataFrame, window: int, passing: np.ndarray) -> Data
                     first, last = hashes[starts[ok]], hashes[ends[ok] - 1]
                     context = mixed(mixed(mixed(total + sizes.astype(np.uint64)) ^ first) + last)
                     inside = np.repeat(ends[ok] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-                    own, key = pa.repeat(ids[k], len(ok)), np.full(len(ok), keys[k].as_py())
+                    own = np.full(len(ok), keys[k].as_py())
                     loops = np.full(len(ok), len(np.unique(hashes)) < len(hashes))
-                    for column, part in zip(rows, (context, values[ok], own, starts[ok], sizes, hashes[inside], loops, key)):
+                    for column, part in zip(rows, (context, values[ok], own, starts[ok], sizes, hashes[inside], loops)):
                         column.append(part)
                 if rows[0]:
-                    context, minimum, _, start, sizes, inner, loops, key = (np.concatenate(r) if i != 2 else None for i, r in enumerate(rows))
+                    context, minimum, own, start, sizes, inner, loops = map(np.concatenate, rows)
                     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                    columns = [context.view(np.int64), minimum.view(np.int64), pa.concat_arrays(rows[2]), key, start.astype(np.int32)]
-                    arrays = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns]
-                    arrays += [pa.ListArray.from_arrays(offsets, pa.array(inner.view(np.int64))), pa.array(loops)]
-                    yield pa.RecordBatch.from_arrays(arrays, ["context", "minimum", "doc_id", "text_key", "start", "windows", "loops"])
+                    columns = [context.view(np.int64), minimum.view(np.int64), own, start.astype(np.int32)]
+                    arrays = [*map(pa.array, columns), pa.ListArray.from_arrays(offsets, pa.array(inner.view(np.int64))), pa.array(loops)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["context", "minimum", "row", "start", "windows", "loops"])
 
-    schema = "context long, minimum long, doc_id long, text_key long, start int, windows array<long>, loops boolean"
-    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(found, schema)
+    schema = "context long, minimum long, row long, start int, windows array<long>, loops boolean"
+    return docs.select("text", F.xxhash64("doc_id", "text")).mapInArrow(found, schema)
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start`` and ``end`` (exclusive) in words of passages made of repeated windows.
+    """``row``, ``start`` and ``end`` (exclusive) in words of passages made of repeated windows.
 
     Equal windows have equal gram minima, so only windows with a minimum that occurs twice are
     looked at.  They are compared run by run first: a run found twice is repeated as a whole.  Only
@@ -126,12 +125,12 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     shared = places.groupBy("minimum").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select("minimum")
     edges = places.join(stored(shared, "passages").withColumn("shared", F.lit(True)), "minimum", "left")
     edges = edges.where("shared or (loops and n = 1)").select("context", "n", "first")
-    edges = runs.join(edges, "context").where(F.struct(*PLACE).eqNullSafe(F.col("first")))
+    edges = runs.join(edges, "context").where(F.struct(*PLACE) == F.col("first"))
     edges = stored(edges.select("minimum", *PLACE, "n", "windows"), "passages")
     parts = edges.select("minimum", F.least("n", F.lit(2)).alias("weight"), F.explode("windows").alias("window"))
     often = parts.groupBy("minimum", "window").agg(F.sum("weight").alias("n")).where("n > 1").select("minimum", "window")
     single = edges.where("n = 1").select("minimum", *PLACE, F.posexplode("windows").alias("at", "window"))
-    single = single.select("minimum", "window", "doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"))
+    single = single.select("minimum", "window", "row", (F.col("start") + F.col("at")).alias("start"))
     single = single.join(stored(often, "passages"), ["minimum", "window"], "left_semi")
     return whole.unionByName(single.select(*PLACE, (F.col("start") + window).alias("end")))
 
@@ -142,10 +141,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Reads ``doc_id`` (long) and ``text``.  Another place in the same document counts, and windows
     are judged on the input.  Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept
     words joined by one space.  A null text has no words.  Repeated rows are copies of each other,
-    so both lose their passages; rows without a doc_id count as places but keep their words.
+    so both lose their passages; different texts may share a doc_id or have none.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    spans = spans.select(F.col("doc_id").alias("id"), "text_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    spans = repeated_spans(docs, window).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.select("row", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,8 +160,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
-    joined = docs.select("doc_id", "text").join(spans, same, "left").select(through_pandas("doc_id"), "text", "starts", "ends")
+    joined = docs.select("doc_id", "text").join(spans, F.xxhash64("doc_id", "text") == F.col("row"), "left")
+    joined = joined.select(through_pandas("doc_id"), "text", "starts", "ends")
     kept = joined.mapInPandas(cut, "doc_id string, n_words long, n_removed long, text string")
     return kept.withColumn("doc_id", F.col("doc_id").cast("long"))
 
