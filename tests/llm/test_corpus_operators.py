@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -260,6 +261,49 @@ def test_url_rules(spark):
     ]
 
 
+def test_filter_lines_become_rules():
+    # Made-up filters and addresses.
+    cases = {
+        "||ads.test^": (["ads.test/", "x.ads.test", "ADS.test/a"], ["myads.test/", "ads.test.org/", "a.org/ads.test/"]),
+        "/banner/*/img^": (["a.org/banner/7/img/x", "a.org/Banner//img"], ["a.org/banner/img", "a.org/banner/7/imgs"]),
+        "|a.org/x|": (["a.org/x"], ["b.a.org/x", "a.org/xy"]),
+        "0.0.0.0 bad.test # note": (["bad.test/"], ["x.bad.test/"]),
+        "@@||good.test/page": (["good.test/pages"], ["good.test/"]),
+    }
+    for line, (hits, others) in cases.items():
+        rule = url_rules.filter_rule(line)
+        index = url_rules.rule_index([rule], {})
+        assert all(re.match(rule.pattern, x) and url_rules.fetched(index, x) == [rule] for x in hits), line
+        assert not any(re.match(rule.pattern, x) for x in others), line
+    assert not any(map(url_rules.filter_rule, ["", "! note", "[Adblock]", "a.org##.ad", "||a.org^$script", "*", "# 0.0.0.0 a.org"]))
+
+
+def test_thousands_of_rules_run_few_patterns(spark, tmp_path):
+    # Made-up filters and addresses.
+    rng = random.Random(5)
+    names = [f"w{i}" for i in range(400)]
+    shapes = ["||{0}.test^", "/{0}/{1}/", "{0}*{1}^", "@@||{0}.test/{1}", "||{0}.", "-{0}."]
+    lines = sorted({rng.choice(shapes).format(*rng.sample(names, 2)) for _ in range(4000)})
+    (tmp_path / "list.txt").write_text("\n".join(["! made up", *lines]))
+    rules = url_rules.read_filters(spark, [str(tmp_path)])
+    assert len(rules) == len(lines) > 2500
+    urls = ["http://{}.{}.test/{}/{}/{}.html".format(*rng.choices(names, k=5)) for _ in range(300)] + [None, "", "x" * 200_000, "http://" + "w1/" * 50_000]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls + urls[:3])], "page_id long, url string")
+    judged = {r["page_id"]: r["j"]["verdict"] for r in pages.select("page_id", url_rules.judge_urls(pages, rules).alias("j")).collect()}
+    index = url_rules.rule_index(rules, url_rules.token_counts(pages, sorted({w for r in rules for w in r.words})))
+    run = [len(url_rules.fetched(index, "".join(url_rules.host_and_path(u)))) for u in urls[:300]]
+    free = sum(not r.words for r in rules)
+    assert np.mean(run) - free < 60
+    compiled = [(re.compile(r.pattern), r.verdict) for r in rules]
+    for i, url in enumerate(urls[:302]):
+        place = "".join(url_rules.host_and_path(url))
+        hits = {verdict for pattern, verdict in compiled if place and pattern.match(place)}
+        assert judged[i] == ("block" if hits == {"block"} else "allow"), url
+    assert [judged[len(urls) + i] for i in range(3)] == [judged[i] for i in range(3)]
+    none = pages.limit(0)
+    assert none.select(url_rules.judge_urls(none, rules)).count() == 0
+
+
 def test_top_products_match_all_products(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.integers(-4, 5, 6).tolist()) for i in range(300)] + [(300, None), (301, [1, None]), (302, []), (303, [9])]
