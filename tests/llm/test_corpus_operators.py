@@ -242,6 +242,10 @@ def test_shards_are_even_gapless_and_stable(spark):
     more = {r["doc_id"]: r["shard"] for r in sharding.assign_shards(docs, F.lit(1), 8).collect()}
     assert np.mean([more[r["doc_id"]] != r["shard"] for r in rows]) < 0.5
     assert sharding.assign_shards(empty(spark), sharding.text_size()).count() == 0
+    # A source without ids doesn't fill one shard.
+    nameless = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    sizes = sharding.assign_shards(nameless, F.lit(1), 7).groupBy("shard").count().toPandas()["count"]
+    assert sizes.sum() == 4000 and sizes.max() <= 4000 / 7 * 1.002 + 2
 
 
 def test_url_rules(spark):

@@ -58,11 +58,12 @@ def assign_shards(docs: DataFrame, size: Column, shards: int = SHARDS) -> DataFr
 
     The ring is cut into equal cells.  Rows fall into cells by a hash of ``doc_id``; only the cells' total
     sizes, a table of fixed length, are gathered to place them.  Rows with the same
-    doc_id share a cell, also those without one.  Reruns give the same shards; slots of rows that are equal
+    doc_id share a cell; those without one are spread by their other columns.  Reruns give the same shards; slots of rows that are equal
     in doc_id and size may change places.
     """
-    cell = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("shard")), 64 - CELL_BITS)
     names = [c for c in docs.columns if c not in ("shard", "slot")]
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(*names))
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id", key, F.lit("shard")), 64 - CELL_BITS)
     rows = docs.select(*names, cell.alias("__cell"), size.alias("__size"))
     loads = rows.groupBy("__cell").agg(F.sum("__size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     placed = place_cells(loads.withColumnRenamed("__cell", "cell").toPandas(), shards)
