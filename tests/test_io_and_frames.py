@@ -47,6 +47,9 @@ def test_small_frame_operations(spark):
     assert sorted(r["id"] for r in T.split_by_label(df, "y").collect()) == [1, 3, 4]
     assert [r["id"] for r in T.preview(df, [F.col("id")], 2).collect()] == [1, 2]
     assert [r["id"] for r in T.preview(df, [F.col("id")], -1).collect()] == [1, 2, 3]
+    assert T.preview(df, [F.col("id")], -9).count() == 0
+    many = spark.range(1000).select((F.col("id") % 10).alias("id"))
+    assert [r["id"] for r in T.preview(many, [F.desc("id")], -150).collect()] == sorted([*range(2, 10)] * 100 + [1] * 50, reverse=True)
     assert [r["c"] for r in T.distinct_values(df, "c", order="id").collect()] == ["a", "b"]
     combined = T.combine_first(df, ["s", "y"], "first").orderBy("id").collect()
     assert [r["first"] for r in combined] == [0.5, 0.2, 1.0, 0.9]

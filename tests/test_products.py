@@ -8,13 +8,14 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_views
-from tillwise.plans import products
+from tillwise.plans import products, returns
 
 CASES = [
     (products.product_popularity, products.PRODUCT_POPULARITY_SQL),
     (products.customer_cohort_retention, products.CUSTOMER_COHORT_RETENTION_SQL),
     (products.persona_top_words, products.PERSONA_TOP_WORDS_SQL),
     (products.product_companions, products.PRODUCT_COMPANIONS_SQL),
+    (returns.return_matches, returns.RETURN_MATCHES_SQL),
 ]
 
 

@@ -6,13 +6,14 @@ All rows here are invented for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import functions as F
 
 from tillwise.plans.ensemble import model_store
 from tillwise.session import list_names, shared_root
-from tillwise.sources.incremental import merge_batches
+from tillwise.sources.incremental import merge_batches, merge_files
 from tillwise.sources.tables import wide_schema
 from tillwise.streaming.ingest import run_stream_ingest
 from tillwise.streaming.spend import current_country_month_spend, run_country_month_spend, run_daily_sales
@@ -71,6 +72,21 @@ def test_merge_picks_up_lines_added_to_a_committed_day(spark):
     assert merge_batches(spark, frame(spark, ROWS[:3]), target).count() == 3
 
 
+def test_unchanged_files_are_not_read_again(spark, tmp_path):
+    source, target = tmp_path / "lines [1].parquet", fresh(spark, "merge-files")
+    write = lambda rows, name: frame(spark, rows).coalesce(1).write.parquet(str(source / name))
+    write(ROWS[:3], "a")
+    assert merge_files(spark, str(source).replace("[", "\\[").replace("]", "\\]"), target).count() == 2
+    # A file that can't be read any more, but looks unchanged, is left alone.
+    [old] = (source / "a").glob("*.parquet")
+    stat = old.stat()
+    old.write_bytes(b"x" * stat.st_size)
+    os.utime(old, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    write(ROWS[1:], "b")
+    merged = merge_files(spark, str(source).replace("[", "\\[").replace("]", "\\]"), target).collect()
+    assert len(merged) == 6 and {tuple(r[:9]) for r in merged} == {tuple(r) for r in frame(spark, ROWS).collect()}
+
+
 def test_model_store_follows_the_training_rows(spark, tmp_path):
     row = (1, 1.0, *[0.5] * 300)
     for name, rows in (("a", [row]), ("b", [row]), ("c", [(1, 0.0, *row[2:])])):

@@ -23,6 +23,7 @@ CASES = [
     (survival_data.passengers_ingest, survival_data.PASSENGERS_INGEST_SQL),
     (wide_data.fold_class_counts, wide_data.FOLD_CLASS_COUNTS_SQL),
     (wide_data.wide_feature_profile, wide_data.WIDE_FEATURE_PROFILE_SQL),
+    (wide_data.wide_feature_drift, wide_data.WIDE_FEATURE_DRIFT_SQL),
     (wide_data.majority_vote, wide_data.MAJORITY_VOTE_SQL),
     (wide_data.vote_matches, wide_data.VOTE_MATCHES_SQL),
     (wide_data.model_comparison, wide_data.MODEL_COMPARISON_SQL),

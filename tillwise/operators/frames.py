@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.splits import consecutive_positions
+
 
 def all_present(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """True when none of ``columns`` (default: all) is NULL."""
@@ -65,10 +67,14 @@ def split_by_label(df: DataFrame, label: str, positive=1, negative=0) -> DataFra
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows under ``order``; a negative ``n`` keeps all but the last ``-n`` rows."""
+    """The first ``n`` rows under ``order``; a negative ``n`` keeps all but the last ``-n`` rows.
+
+    Nearly all rows are kept then, so they are numbered by a distributed sort instead of passing one task.
+    """
     if n >= 0:
         return df.orderBy(*order).limit(n)
-    return df.orderBy(*order).limit(max(df.count() + n, 0))
+    placed = consecutive_positions(df.withColumn("_all", F.lit(0)), "_all", order, "_place")
+    return placed.where(F.col("_place") < df.count() + n).drop("_all", "_place").orderBy(*order)
 
 
 def distinct_values(df: DataFrame, column: str, order: str | None = None) -> DataFrame:

@@ -32,12 +32,10 @@ def _written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles at 0-based position p x (count - 1), per group.
+def running_sums(counts: DataFrame, groups: Sequence[str], value: str, sums: Sequence[str]) -> DataFrame:
+    """For each column of ``sums``, ``<name>_end``, its sum up to the row's value, and ``<name>_total``, per group.
 
-    ``counts`` holds one row per distinct (group, value) with its multiplicity
-    ``n``.  A running sum in value order gives each distinct value its rank
-    interval; the value at a rank is the one whose interval holds it.  Approximate
+    ``counts`` holds one row per distinct (group, value).  Approximate
     quantiles of the distinct values cut each group into ``VALUE_RANGES`` ranges of similar size.  The
     running sum of the ranges' totals tells where each one starts, so no task sorts a whole group.  Where the
     cuts fall doesn't change the result, but all uses must see the same ones, so they are written first.
@@ -49,21 +47,29 @@ def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], value: str,
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy(*groups, "_range")
-        .agg(F.sum("n").alias("_n"))
-        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .withColumn("total", F.sum("_n").over(Window.partitionBy(*groups)))
+        .agg(*[F.sum(s).alias(f"_{s}") for s in sums])
+        .withColumns({f"_{s}_before": F.coalesce(F.sum(f"_{s}").over(before), F.lit(0)) for s in sums})
+        .withColumns({f"{s}_total": F.sum(f"_{s}").over(Window.partitionBy(*groups)) for s in sums})
     )
     ordered = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        ranged.join(starts.drop("_n"), [*groups, "_range"])
-        .withColumn("rank_end", F.col("_before") + F.sum("n").over(ordered))
-        .withColumn("rank_start", F.col("rank_end") - F.col("n"))
-    )
+    placed = ranged.join(starts.drop(*[f"_{s}" for s in sums]), [*groups, "_range"])
+    ends = {f"{s}_end": F.col(f"_{s}_before") + F.sum(s).over(ordered) for s in sums}
+    return placed.withColumns(ends).drop("_range", *[f"_{s}_before" for s in sums])
+
+
+def quantiles_from_counts(counts: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles at 0-based position p x (count - 1), per group.
+
+    ``counts`` holds one row per distinct (group, value) with its multiplicity
+    ``n``.  A running sum in value order gives each distinct value its rank
+    interval; the value at a rank is the one whose interval holds it.
+    """
+    ranked = running_sums(counts, groups, value, ["n"]).withColumn("rank_start", F.col("n_end") - F.col("n"))
     aggs = []
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("total") - F.lit(1)).cast("double")
+        pos = F.lit(float(p)) * (F.col("n_total") - F.lit(1)).cast("double")
         for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            hit = (F.col("rank_start") <= r) & (r < F.col("rank_end"))
+            hit = (F.col("rank_start") <= r) & (r < F.col("n_end"))
             aggs.append(F.max(F.when(hit, F.col(value))).alias(f"_q{i}_{side}"))
         aggs.append(F.max(pos).alias(f"_q{i}_pos"))
     picked = ranked.groupBy(*groups).agg(*aggs)
@@ -104,6 +110,27 @@ def profile(long_df: DataFrame, groups: Sequence[str], value: str, probs: Sequen
     return moments.join(spread, list(groups)).join(quant, list(groups))
 
 
+def distribution_shift(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How each numeric column differs between two tables: one row per column that has a value in either.
+
+    Returns ``column``, ``left_n``, ``right_n``, ``left_mean``, ``right_mean`` and ``distance``, the exact two-sample
+    Kolmogorov-Smirnov distance: the largest difference between the shares of values up to any number.  Null
+    and NaN cells are no values; a figure that lacks values is null.
+    """
+    sides = left.select(F.lit(1).alias("_left"), *columns).unionByName(right.select(F.lit(0).alias("_left"), *columns))
+    cells = sides.unpivot(["_left"], list(columns), "column", "x").where(F.col("x").isNotNull() & ~F.isnan("x"))
+    counts = cells.groupBy("column", "x").agg(F.sum("_left").alias("left"), F.sum(1 - F.col("_left")).alias("right"))
+    running = running_sums(_written(counts), ["column"], "x", ["left", "right"])
+    share = {s: F.try_divide(F.col(f"{s}_end"), F.col(f"{s}_total")) for s in ("left", "right")}
+    return running.groupBy("column").agg(
+        F.max("left_total").alias("left_n"),
+        F.max("right_total").alias("right_n"),
+        F.try_divide(F.sum(F.col("x") * F.col("left")), F.max("left_total")).alias("left_mean"),
+        F.try_divide(F.sum(F.col("x") * F.col("right")), F.max("right_total")).alias("right_mean"),
+        F.max(F.abs(share["left"] - share["right"])).alias("distance"),
+    )
+
+
 def bin_edge(i, lo, hi, n_bins: int):
     """Edge i of ``n_bins`` equal bins on [lo, hi]: i x step + lo, the last edge exactly hi."""
     step = (hi - lo) / F.lit(float(n_bins))

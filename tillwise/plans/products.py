@@ -18,7 +18,8 @@ PLACES = 15
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, customers and value of each product, ranked by lines, with the running share of all lines.
 
-    The ranking runs over one row per product, not over lines.
+    Products with equally many lines and the same first characters are ranked among themselves; the running totals
+    of these groups tell where each begins, so no task ranks all products.
     """
     lines = _complete(spark, folder)
     products = lines.groupBy("stock_code").agg(
@@ -26,9 +27,25 @@ def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         pounds(F.sum(value_units(F.col("price"), F.col("quantity")))).alias("total_value"),
     )
-    order = Window.orderBy(F.desc("lines"), "stock_code")
-    share = F.sum("lines").over(order) / F.sum("lines").over(Window.partitionBy())
-    return products.select("*", F.row_number().over(order).cast("long").alias("rank"), share.alias("cumulative_line_share"))
+    products = products.withColumn("start", F.substring("stock_code", 1, 3))
+    earlier = Window.orderBy(F.desc("lines"), "start").rowsBetween(Window.unboundedPreceding, -1)
+    groups = products.groupBy("lines", "start").agg(F.count(F.lit(1)).alias("n"))
+    groups = groups.select(
+        "lines",
+        "start",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("products_before"),
+        F.coalesce(F.sum(F.col("n") * F.col("lines")).over(earlier), F.lit(0)).alias("lines_before"),
+        F.sum(F.col("n") * F.col("lines")).over(Window.partitionBy()).alias("all_lines"),
+    )
+    place = F.row_number().over(Window.partitionBy("lines", "start").orderBy("stock_code")).cast("long")
+    return products.withColumn("place", place).join(groups, ["lines", "start"]).select(
+        "stock_code",
+        "lines",
+        "customers",
+        "total_value",
+        (F.col("products_before") + F.col("place")).alias("rank"),
+        ((F.col("lines_before") + F.col("place") * F.col("lines")) / F.col("all_lines")).alias("cumulative_line_share"),
+    )
 
 
 PRODUCT_POPULARITY_SQL = f"""

@@ -491,14 +491,14 @@ def invoice_lines_incremental_merge(spark: SparkSession, folder: str) -> DataFra
     """Merge the feed into a curated table by load day; re-running resumes and changes nothing.
 
     The curated table lives in a folder fixed for this source, so a second run
-    finds every batch committed and only reads the table back.
+    reads only files that are new or changed since.
     """
     from tillwise.session import stable_folder
-    from tillwise.sources.incremental import merge_batches
+    from tillwise.sources.incremental import merge_files
     from tillwise.sources.tables import table_path
 
-    target = stable_folder(spark, "invoice_lines_incremental_merge", table_path(folder, "invoice_lines"))
-    return merge_batches(spark, invoice_lines(spark, folder), target)
+    source = table_path(folder, "invoice_lines")
+    return merge_files(spark, source, stable_folder(spark, "invoice_lines_incremental_merge", source))
 
 
 INVOICE_LINES_INCREMENTAL_MERGE_SQL = """

@@ -80,6 +80,47 @@ FROM long GROUP BY col"""
 WIDE_FEATURE_PROFILE_SQL = _wide_profile_sql()
 
 
+def wide_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Null shares, means and Kolmogorov-Smirnov distance of every feature between the training rows and those to score.
+
+    Rows to score that share an id are copies and count once.
+    """
+    train, test = wide(spark, folder, "train"), wide(spark, folder, "test").dropDuplicates(["id"])
+    shift = S.distribution_shift(train, test, WIDE_FEATURES)
+    rows = train.agg(F.count(F.lit(1)).alias("train_rows")).crossJoin(test.agg(F.count(F.lit(1)).alias("test_rows")))
+    names = spark.createDataFrame([(c,) for c in WIDE_FEATURES], "column string")
+    missing = lambda n, of: F.try_divide(F.col(of) - F.coalesce(n, F.lit(0)), F.col(of))
+    return names.join(shift, "column", "left").crossJoin(F.broadcast(rows)).select(
+        F.col("column").alias("feature"),
+        missing("left_n", "train_rows").alias("train_null_share"),
+        missing("right_n", "test_rows").alias("test_null_share"),
+        F.col("left_mean").alias("train_mean"),
+        F.col("right_mean").alias("test_mean"),
+        "distance",
+    )
+
+
+def _wide_drift_sql() -> str:
+    test = "(SELECT DISTINCT ON (id) * FROM wide_test)"
+    cells = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {side} AS train, CASE WHEN NOT isnan({c}) THEN {c} END AS x FROM {rows}"
+        for c in WIDE_FEATURES
+        for side, rows in ((1, "wide_train"), (0, test))
+    )
+    return f"""
+WITH cells AS ({cells}),
+f AS (SELECT feature, 1 - count(x) FILTER (train = 1) / count(*) FILTER (train = 1) AS train_null_share,
+             1 - count(x) FILTER (train = 0) / count(*) FILTER (train = 0) AS test_null_share,
+             avg(x) FILTER (train = 1) AS train_mean, avg(x) FILTER (train = 0) AS test_mean FROM cells GROUP BY feature),
+s AS (SELECT feature, x, sum(train) OVER w / nullif(sum(train) OVER g, 0) AS a,
+             sum(1 - train) OVER w / nullif(sum(1 - train) OVER g, 0) AS b
+      FROM cells WHERE x IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY x), g AS (PARTITION BY feature))
+SELECT f.*, (SELECT max(abs(a - b)) FROM s WHERE s.feature = f.feature) AS distance FROM f"""
+
+
+WIDE_FEATURE_DRIFT_SQL = _wide_drift_sql()
+
+
 # ---------------------------------------------------------------- ingest
 
 

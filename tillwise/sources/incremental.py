@@ -13,10 +13,14 @@ an order-free hash of the source rows it was made from.  A restart skips days
 whose source rows are unchanged.  A day that gained or changed lines is merged
 again with what is curated, and one that isn't listed is rewritten, so a stop at any point
 loses and repeats nothing.
+
+``merge_files`` also remembers which files it has merged, by path, size and time of change, and reads only
+the others.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import utc_day
 from tillwise.operators.retail import LINE_COLUMNS
 from tillwise.session import list_names, path_exists, read_small_text, write_marker
+from tillwise.sources.tables import SCHEMAS
 
 
 CURATED_SCHEMA = (
@@ -90,6 +95,29 @@ def merge_batches(
     return curated_table(spark, target)
 
 
+FILE_SCHEMA = "path string, length long, modificationTime timestamp"
+
+
+def merge_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge the Parquet files under ``source`` that are new or changed since the last merge into ``target``.
+
+    Files are told apart without opening them.  They are listed as merged only after their rows are
+    committed; a stop before that merges them again, which changes nothing.  Rows that left a changed
+    file stay curated.  Returns the curated table.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    files = listed.load(source).select("path", "length", "modificationTime")
+    if path_exists(spark, f"{target}/_files"):
+        files = files.join(spark.read.schema(FILE_SCHEMA).parquet(f"{target}/_files"), files.columns, "left_anti")
+    fresh = files.collect()
+    if fresh:
+        # Spark takes these characters in a path for a pattern.
+        paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", f["path"]) for f in fresh]
+        merge_batches(spark, spark.read.schema(SCHEMAS["invoice_lines"]).parquet(*paths), target)
+        spark.createDataFrame(fresh, FILE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/_files")
+    return curated_table(spark, target)
+
+
 def curated_table(spark: SparkSession, target: str) -> DataFrame:
     """The curated rows of committed batches, nine columns plus ``first_batch``."""
     if not path_exists(spark, f"{target}/table"):
