@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_views
-from tillwise.plans import products, returns
+from tillwise.plans import forecast, products, recommendations, returns
 
 CASES = [
     (products.product_popularity, products.PRODUCT_POPULARITY_SQL),
@@ -16,6 +16,8 @@ CASES = [
     (products.persona_top_words, products.PERSONA_TOP_WORDS_SQL),
     (products.product_companions, products.PRODUCT_COMPANIONS_SQL),
     (returns.return_matches, returns.RETURN_MATCHES_SQL),
+    (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    (forecast.product_demand_forecast, forecast.PRODUCT_DEMAND_FORECAST_SQL),
 ]
 
 

@@ -116,18 +116,23 @@ SELECT CAST(word_rank AS INTEGER) AS word_rank,
 FROM h QUALIFY place <= {PLACES}"""
 
 
-def product_companions(spark: SparkSession, folder: str) -> DataFrame:
-    """For each product, the five others most often bought on the same invoice; returns are left out.
+def sold_together(sold: DataFrame) -> DataFrame:
+    """How many invoices hold both products of each pair, and how many hold the first.
 
-    Pairs are made within one invoice, whose products are few however many lines the shop sells.
+    ``sold`` has distinct rows of ``invoice`` and ``stock_code``.  Pairs are made within one invoice, whose products are few
+    however many lines the shop sells.
     """
-    sold = _complete(spark, folder).where(~F.col("invoice").startswith("C")).select("invoice", "stock_code").distinct()
     held = sold.groupBy("stock_code").agg(F.count(F.lit(1)).alias("invoices"))
     other = sold.withColumnRenamed("stock_code", "companion")
     pairs = sold.join(other, "invoice").where("stock_code != companion")
-    together = pairs.groupBy("stock_code", "companion").agg(F.count(F.lit(1)).alias("invoices_together"))
+    return pairs.groupBy("stock_code", "companion").agg(F.count(F.lit(1)).alias("invoices_together")).join(held, "stock_code")
+
+
+def product_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others most often bought on the same invoice; returns are left out."""
+    sold = _complete(spark, folder).where(~F.col("invoice").startswith("C")).select("invoice", "stock_code").distinct()
     order = Window.partitionBy("stock_code").orderBy(F.desc("invoices_together"), "companion")
-    best = together.withColumn("rank", F.row_number().over(order)).where("rank <= 5").join(held, "stock_code")
+    best = sold_together(sold).withColumn("rank", F.row_number().over(order)).where("rank <= 5")
     share = F.col("invoices_together") / F.col("invoices")
     return best.select("stock_code", "rank", "companion", "invoices_together", share.alias("share"))
 
