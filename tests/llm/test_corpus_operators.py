@@ -167,6 +167,14 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark):
     assert decontamination.benchmark_matches(empty(spark), benchmark).count() == 0
 
 
+def test_languages_with_only_long_texts_are_learned_from_pieces(spark):
+    docs = spark.createDataFrame([(i, f"{i:02d}" + "lorem ipsum " * 50, "la") for i in range(40)], "doc_id long, text string, lang string")
+    pieces = [r["text"] for r in language.labelled_sample(docs, 1000).collect()]
+    assert pieces and {len(p) for p in pieces} == {100}
+    assert len({p.find("lorem") for p in pieces}) > 1
+    assert language.fit_languages(docs, 1000).names == ["la"]
+
+
 def test_languages_are_told_apart_and_strange_text_is_rejected(spark):
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl"}
     rows = [(i, prose(i, 60, alphabets[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 60)]

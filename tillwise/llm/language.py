@@ -185,12 +185,14 @@ def merged(models: dict[str, KneserNey], grams: np.ndarray) -> LanguageModels:
 def labelled_sample(docs: DataFrame, sample_chars: int) -> DataFrame:
     """``lang``, ``text`` and ``part`` (fit or calibrate) of a bounded random sample per language.
 
-    Documents are drawn by all 64 bits of a hash of doc_id, so that small shares of large corpora aren't empty; one row per language tells the share.  One longer than a tenth of ``sample_chars``
-    isn't used for fitting, since it would outweigh the others.
+    Documents are drawn by all 64 bits of a hash of doc_id, so that small shares of large corpora aren't empty; one row
+    per language tells the share.  Of a text longer than a tenth of ``sample_chars``, a piece of that length from a place
+    given by the hash takes part, so that it doesn't outweigh the others.
     """
-    usable = docs.where(
-        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, max(1, sample_chars // 10))
-    )
+    longest = max(1, sample_chars // 10)
+    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.greatest(F.length("text") - longest + 1, F.lit(1))).cast("int") + 1
+    usable = usable.withColumn("text", F.substring("text", start, F.lit(longest)))
     sizes = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
     draw = F.xxhash64("doc_id", F.lit("language")).cast("double") / F.lit(2.0**64) + 0.5
     fit = draw < F.least(F.lit(0.8), F.lit(sample_chars) / F.col("chars"))
