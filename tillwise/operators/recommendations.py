@@ -64,6 +64,7 @@ def recommend(bought: DataFrame, shares: DataFrame, k: int = 5) -> DataFrame:
         df.write.parquet(f"{target}/{name}")
         return spark.read.schema(df.schema).parquet(f"{target}/{name}")
 
+    shares = kept(shares, "shares")
     items = shares.select("item").union(shares.select("candidate")).distinct().withColumn("all", F.lit(0))
     numbered = kept(consecutive_positions(items, "all", [F.col("item")]).select("item", F.col("position").cast("int").alias("number")), "items")
     n_items = numbered.count()
