@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tests.conftest import data_root
 from tests.test_models import planted
 from tillwise.models import hinge
 from tillwise.models import families as M
+from tillwise.models.partials import add_up_large
 from tillwise.plans.support_vectors import svm_support_vectors
 
 
@@ -49,3 +51,33 @@ def test_linear_machines_agree_with_spark_ml_on_several_tasks(spark, monkeypatch
         want = M.fit_family("svm_linear", {"c": c, "max_iter": 500}, rows, 400, 8).stages[-1]
         np.testing.assert_allclose(weights, want.coefficients.toArray(), atol=0.03)
         assert abs(bias - want.intercept) < 0.03
+
+
+def test_driver_keeps_only_the_machines_since_the_last_checkpoint(spark, monkeypatch):
+    monkeypatch.setattr(hinge, "TASK_ROWS", 150)
+    monkeypatch.setattr(hinge, "CHECKPOINT_ROUNDS", 2)
+    blocks = hinge.row_blocks(planted(spark, n=400)[0].select(F.col("f"), "label"))
+    found = hinge.solve(blocks, hinge.Kernel(2, 1.0), [0.1], lambda b: np.ones((len(b[1]), 1), bool), gap=0.01)
+    assert 1 <= len(found.sent) <= 3
+    total = found.weights.map(lambda w: np.abs(w).sum()).sum()
+    assert total > 0
+    found.release()
+
+
+def test_quadratic_machines_travel_as_half_a_matrix():
+    u = np.random.default_rng(0).normal(size=(50, 100))
+    machines = hinge.Machines.of_rows(hinge.Kernel(2, 1.0), u, np.ones((50, 2)))
+    packed = pickle.dumps(machines)
+    assert len(packed) < 0.55 * machines.square.nbytes
+    np.testing.assert_allclose(pickle.loads(packed).values(u), machines.values(u))
+
+
+def test_large_sums_reach_the_driver_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def add(a, b):
+        seen.add(1)
+        return a + b
+
+    assert add_up_large(spark.sparkContext.parallelize(range(100), 8), add) == 4950
+    assert seen.value == 99
