@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import pickle
+import threading
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.test_models import planted
-from tillwise.models import hinge
+from tillwise.models import grid, hinge
 from tillwise.models import families as M
 from tillwise.models.partials import add_up_large
 from tillwise.plans.support_vectors import svm_support_vectors
@@ -81,3 +83,23 @@ def test_large_sums_reach_the_driver_once(spark):
 
     assert add_up_large(spark.sparkContext.parallelize(range(100), 8), add) == 4950
     assert seen.value == 99
+
+
+def test_few_groups_of_machines_are_fitted_at_once(spark, monkeypatch):
+    running, most, lock = [], [], threading.Lock()
+
+    def solved(blocks, kernel, strengths, trains, gap):
+        with lock:
+            running.append(kernel)
+            most.append(len(running))
+        time.sleep(0.3)
+        with lock:
+            running.remove(kernel)
+        machines = hinge.Machines.of_rows(kernel, np.zeros((1, 8)), np.zeros((1, len(strengths))))
+        return hinge.Solution(machines, np.zeros(len(strengths)), blocks, blocks)
+
+    monkeypatch.setattr(grid, "solve", solved)
+    rows = planted(spark, n=40)[0].withColumns({"fold": F.lit(0), "inner_fold": F.lit(0)})
+    tasks = [grid.Task(grid.Setting("hinge", "l2", 1.0, 2, float(k)), 0) for k in range(8)]
+    models, _ = grid.fit_kernel_machines(rows, tasks)
+    assert set(models) == set(tasks) and max(most) <= 3
