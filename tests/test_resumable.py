@@ -16,7 +16,7 @@ from tillwise.session import list_names, shared_root
 from tillwise.sources.incremental import merge_batches, merge_files
 from tillwise.sources.tables import wide_schema
 from tillwise.streaming.ingest import run_stream_ingest
-from tillwise.streaming.spend import current_country_month_spend, run_country_month_spend, run_daily_sales
+from tillwise.streaming.spend import current_country_month_spend, invoice_day_sums, run_country_month_spend, run_daily_sales
 
 SCHEMA = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_date string, "
@@ -144,3 +144,10 @@ def test_stream_aggregates_resume_and_match_batch_totals(spark):
     assert (d1["lines"], d1["invoices"], d1["customers"], d1["cancelled_lines"], d1["net_value"]) == (3, 1, 1, 0, 5.5)
     d2 = daily[dt.date(2010, 12, 2)]
     assert (d2["lines"], d2["customers"], d2["cancelled_lines"], d2["net_value"]) == (1, 0, 1, -1.25)
+
+
+def test_daily_sales_start_from_a_row_per_invoice(spark):
+    sums = {(r["day"], r["invoice"]): (r["customer_id"], r["lines"], r["cancelled_lines"], r["net_units"]) for r in invoice_day_sums(frame(spark, ROWS)).collect()}
+    assert len(sums) == 4
+    assert sums[dt.date(2010, 12, 1), "1001"] == (7, 3, 0, 55_000)
+    assert sums[dt.date(2010, 12, 2), "C1002"] == (None, 1, 1, -12_500)

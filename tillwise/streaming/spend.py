@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import invoice_ts
 from tillwise.functions.money import pounds, signed_value_units
 from tillwise.operators import retail as R
 from tillwise.session import list_names, path_exists, remove_folder
@@ -64,17 +65,24 @@ def current_country_month_spend(spark: SparkSession, target: str) -> DataFrame:
     return totals.select("country", "month", "lines", pounds(F.col("value_units")).alias("total_value"))
 
 
-def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-    lines = R.prepare_lines(batch).where(F.col("invoice_ts").isNotNull()).withColumn("day", F.to_date(F.col("invoice_ts"))).cache()
-    counters = lines.groupBy("day").agg(
+def invoice_day_sums(lines: DataFrame) -> DataFrame:
+    """Line counts and net value for each day, invoice and customer; lines without a readable date are left out."""
+    dated = lines.withColumn("day", F.to_date(invoice_ts(F.col("invoice_date")))).where(F.col("day").isNotNull())
+    return dated.groupBy("day", "invoice", "customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("invoice").startswith("C"), True)).alias("cancelled_lines"),
         F.sum(signed_value_units(F.col("price"), F.col("quantity"))).alias("net_units"),
     )
+
+
+def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    """Add a batch's counters and its new pairs; all come from its sums by invoice, so its lines are read once."""
+    sums = invoice_day_sums(batch).cache()
+    counters = sums.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("lines", "cancelled_lines", "net_units")])
     counters.write.mode("overwrite").parquet(f"{target}/counters/batch={batch_id:012d}")
     for name, column in (("invoices", "invoice"), ("customers", "customer_id")):
         pairs = (
-            lines.where(F.col(column).isNotNull())
+            sums.where(F.col(column).isNotNull())
             .select("day", F.col(column).cast("string").alias("member"))
             .distinct()
             .withColumn("month", F.date_format("day", "yyyy-MM"))
@@ -86,7 +94,7 @@ def _daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: s
             pairs = pairs.join(known, ["day", "member", "month"], "left_anti")
         if months:
             pairs.write.mode("append").partitionBy("month").parquet(path)
-    lines.unpersist()
+    sums.unpersist()
 
 
 def run_daily_sales(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
