@@ -15,7 +15,7 @@ from tillwise.plans.ensemble import model_store
 from tillwise.session import list_names, shared_root
 from tillwise.sources.incremental import merge_batches, merge_files
 from tillwise.sources.tables import wide_schema
-from tillwise.streaming.ingest import run_stream_ingest
+from tillwise.streaming.ingest import ingest_batch, run_stream_ingest
 from tillwise.streaming.spend import current_country_month_spend, invoice_day_sums, run_country_month_spend, run_daily_sales
 
 SCHEMA = (
@@ -146,6 +146,18 @@ def test_stream_aggregates_resume_and_match_batch_totals(spark):
     assert (d2["lines"], d2["customers"], d2["cancelled_lines"], d2["net_value"]) == (1, 0, 1, -1.25)
 
 
+def test_stream_ingest_compares_a_batch_in_one_shuffle_and_keeps_nothing_cached(spark, monkeypatch):
+    target, cached = fresh(spark, "ingest-batch"), []
+    lines = frame(spark, ROWS)
+    monkeypatch.setattr(type(lines), "cache", lambda self: cached.append(self) or self)
+    monkeypatch.setattr(type(lines), "join", None)
+    for _ in range(2):
+        ingest_batch(spark, lines, target)
+    assert not cached
+    assert spark.read.parquet(f"{target}/lines").count() == 5
+    assert spark.read.parquet(f"{target}/quarantine").count() == 1
+
+
 def test_daily_sales_start_from_a_row_per_invoice(spark):
     sums = {(r["day"], r["invoice"]): (r["customer_id"], r["lines"], r["cancelled_lines"], r["net_units"]) for r in invoice_day_sums(frame(spark, ROWS)).collect()}
     assert len(sums) == 4
