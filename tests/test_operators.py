@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillwise.operators import churn as C
+from tillwise.operators import frames
 from tillwise.operators import retail as R
 from tillwise.operators import scoring as V
 from tillwise.operators import text as X
@@ -61,6 +62,14 @@ def test_joined_text_follows_the_given_order(spark):
     assert got == {1: ("a b c  c", 3), 2: ("z", 1)}
 
 
+def test_tasks_that_compare_rows_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(frames, "COMPARED_ROWS", 50)
+    df = spark.range(1000).select((F.col("id") % 500).alias("a"), (F.col("id") % 2 - 0.5).alias("b"), F.when(F.col("id") % 500 > 9, "x").alias("c"))
+    found = frames.collapse_repeats(df)
+    assert found.count() == 500 and {r["copies"] for r in found.collect()} == {2}
+    assert found.rdd.getNumPartitions() == 20
+
+
 def test_heavy_hitter_estimates_within_bound(spark):
     rng = np.random.default_rng(0)
     words = [f"w{int(z)}" for z in rng.zipf(1.3, size=20000) if z < 5000]
