@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import utc_day
+from tillwise.operators.frames import equal_rows_together
 from tillwise.operators.retail import LINE_COLUMNS
 from tillwise.session import list_names, path_exists, read_small_text, write_marker
 from tillwise.sources.tables import SCHEMAS
@@ -82,7 +83,8 @@ def merge_batches(
         if any(str(d) in done for d in chunk):
             rows = rows.unionByName(curated_table(spark, target).where(F.col("first_batch").isin(chunk)))
         (
-            rows.dropDuplicates()
+            equal_rows_together(rows, sum(int(states[d].split()[0]) for d in chunk))
+            .dropDuplicates()
             .hint("rebalance", "first_batch")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
