@@ -62,6 +62,16 @@ def test_joined_text_follows_the_given_order(spark):
     assert got == {1: ("a b c  c", 3), 2: ("z", 1)}
 
 
+def test_texts_of_one_time_are_joined_before_a_keys_texts_meet(spark):
+    rows = [(1, 2, 1, "c"), (1, 1, 2, "b"), (1, 1, 1, "a"), (1, 3, 1, None), (2, 1, 1, None), (1, None, 5, "first")]
+    df = spark.createDataFrame(rows, "k bigint, o int, p int, d string")
+    joined = X.joined_text(df, "k", "d", [F.col("o"), F.col("p")])
+    assert {r["k"]: (r["d"], r["lines"]) for r in joined.collect()} == {1: ("first a b c", 5), 2: ("", 1)}
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    last, before = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert "collect_list(_piece" in last and "Aggregate [k#" in before and "collect_list(struct(_o0" in before
+
+
 def test_tasks_that_compare_rows_stay_small(spark, monkeypatch):
     monkeypatch.setattr(frames, "COMPARED_ROWS", 50)
     df = spark.range(1000).select((F.col("id") % 500).alias("a"), (F.col("id") % 2 - 0.5).alias("b"), F.when(F.col("id") % 500 > 9, "x").alias("c"))
