@@ -55,6 +55,25 @@ def test_linear_machines_agree_with_spark_ml_on_several_tasks(spark, monkeypatch
         assert abs(bias - want.intercept) < 0.03
 
 
+def test_many_tasks_take_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(hinge, "TASK_ROWS", 250)
+    blocks = hinge.row_blocks(planted(spark, n=2000)[0].select(F.col("f"), "label"))
+    kernel, seen = hinge.Kernel(2, 1.0), spark.sparkContext.accumulator(0)
+
+    def trains(block):
+        seen.add(len(block[1]))
+        return np.ones((len(block[1]), 1), bool)
+
+    found = hinge.solve(blocks, kernel, [1.0], trains, gap=0.01)
+    assert seen.value <= 38 * 2000
+    x, y, weights = (np.concatenate(part) for part in zip(*blocks.zip(found.weights).map(lambda p: (*p[0], p[1][:, 0])).collect()))
+    u, sign, alpha = kernel.scaled(np.array(x)), np.where(y > 0, 1.0, -1.0), np.abs(weights)
+    value, bias = kernel.products(u) @ weights, found.bias[0]
+    primal = weights @ value / 2 + np.maximum(0, 1 - sign * (value + bias)).sum()
+    assert alpha.max() <= 1 and abs(weights.sum()) <= 0.01 * alpha.sum()
+    assert primal - (alpha.sum() - weights @ value / 2 - bias * weights.sum()) <= 0.0101 * primal
+
+
 def test_driver_keeps_only_the_machines_since_the_last_checkpoint(spark, monkeypatch):
     monkeypatch.setattr(hinge, "TASK_ROWS", 150)
     monkeypatch.setattr(hinge, "CHECKPOINT_ROUNDS", 2)
